@@ -20,7 +20,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": NULL_TOKEN,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
