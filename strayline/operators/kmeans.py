@@ -3,8 +3,8 @@
 * Initial centres are the ``k`` distinct vectors with the smallest MD5 of
   ``seed | vector`` - repeatable and independent of row order and partitioning.
 * Each iteration assigns every point to its nearest centre (ties to the lower
-  cluster id; the centres are a literal array of at most ``k`` rows) and
-  recomputes the means with an aggregate.  Coordinates are summed as decimals,
+  cluster id; at most ``k`` centres travel with the task) and recomputes the
+  means with an aggregate.  Coordinates are summed as decimals,
   so the means do not depend on summation order either.
 * Iteration stops when the centres no longer change, or after ``max_iter``.
   At that fixed point every point's centre is the mean of its cluster and its
@@ -13,8 +13,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SUM_TYPE = "decimal(38,18)"
 
@@ -22,18 +25,22 @@ SUM_TYPE = "decimal(38,18)"
 def nearest_centre(vec: Column, centres: dict[int, list[float]]) -> Column:
     """Cluster id of the nearest centre (squared Euclidean distance), ties to the lower id.
 
-    The centres are one folded array literal walked by higher-order functions,
-    so the generated code is the same in every iteration and is compiled once.
+    A vectorised pandas UDF: each Arrow batch of points meets the (at most
+    ``k``) centres in one numpy distance matrix.  The centres travel inside the
+    UDF, so nothing is recompiled between iterations.
     """
-    ordered = sorted(centres.items())
-    coords = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for _, c in ordered])
-    ids = F.array(*[F.lit(int(i)) for i, _ in ordered])
+    ids = np.array(sorted(centres), dtype=np.int64)
+    coords = np.array([centres[i] for i in ids], dtype=float)
 
-    def candidate(c, i):
-        sq = F.aggregate(F.zip_with(vec, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-        return F.struct(sq.alias("d"), ids[i].alias("cluster"))
+    @F.pandas_udf(T.IntegerType())
+    def nearest(v: pd.Series) -> pd.Series:
+        if len(v) == 0:
+            return pd.Series([], dtype="int32")
+        pts = np.stack(v.to_numpy()).astype(float)
+        d = ((pts[:, None, :] - coords[None, :, :]) ** 2).sum(axis=2)
+        return pd.Series(ids[np.argmin(d, axis=1)].astype("int32"))
 
-    return F.array_min(F.transform(coords, candidate))["cluster"]
+    return nearest(vec)
 
 
 def initial_centres(points: DataFrame, k: int, seed: str, dim: int) -> dict[int, list[float]]:
@@ -63,15 +70,21 @@ def fit_kmeans(points: DataFrame, k: int = 50, max_iter: int = 1000, seed: str =
     if dim is None:
         first = points.select("vec").limit(1).collect()
         dim = len(first[0]["vec"]) if first else 0
-    centres = initial_centres(points, k, seed, dim)
-    if not centres:
-        return {}, 0
-    for it in range(1, max_iter + 1):
-        updated = lloyd_step(points, centres, dim)
-        if updated == centres:
-            return centres, it
-        centres = updated
-    return centres, max_iter
+    # The iterations read a cache over the stored table; a lost block is
+    # re-read from the table, not recomputed from the raw inputs.
+    cached = points.persist()
+    try:
+        centres = initial_centres(cached, k, seed, dim)
+        if not centres:
+            return {}, 0
+        for it in range(1, max_iter + 1):
+            updated = lloyd_step(cached, centres, dim)
+            if updated == centres:
+                return centres, it
+            centres = updated
+        return centres, max_iter
+    finally:
+        cached.unpersist()
 
 
 def assign(points: DataFrame, centres: dict[int, list[float]]) -> DataFrame:

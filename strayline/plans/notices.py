@@ -41,7 +41,18 @@ def landing(spark: SparkSession, root: str, days: list[str] | None = None, with_
     df = read_table(spark, root, "notice_landing", cols)
     if days is not None:
         df = df.where(F.col("req_day").isin(days))
-    return df
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing bodies is the costly step; a large landing table already has
+    many splits and is left alone, a small one is redistributed so that every
+    core parses a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def shelters(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

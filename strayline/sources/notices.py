@@ -28,40 +28,35 @@ ENVELOPE_SCHEMA = (
 LANDING_COLUMNS = ["fetch_id", "req_day", "page_no", "fetched_at", "http_status", "body"]
 
 
-def parse_body(body: Column) -> Column:
-    """Struct ``(readable, items, num_rows)`` for a raw response body.
+def with_parsed_body(fetches: DataFrame) -> DataFrame:
+    """Add ``readable``, ``items`` (array of item structs) and ``num_rows`` parsed from ``body``.
 
-    ``items`` is the array of item structs (empty for an empty day, NULL when
-    the body is unreadable).
+    The parse runs as staged projections, each step referencing the previous
+    one's output column: every intermediate JSON value is parsed once per row
+    (an expression used in several ``CASE`` branches would otherwise be
+    evaluated in each).  ``items`` is empty for an empty day and NULL when the
+    body is unreadable.
     """
-    env = F.from_json(body, ENVELOPE_SCHEMA)
-    items_txt = env["response"]["body"]["items"]
-    item_txt = F.from_json(items_txt, "item string")["item"]
-    elements = (
-        F.when(F.startswith(item_txt, F.lit("[")), F.from_json(item_txt, "array<string>"))
-        .when(F.startswith(item_txt, F.lit("{")), F.array(item_txt))
-    )
-    all_objects = F.forall(elements, lambda e: F.coalesce(F.startswith(e, F.lit("{")), F.lit(False)))
-    empty_day = F.coalesce(items_txt == F.lit(""), F.lit(False))
-    readable = empty_day | F.coalesce(all_objects, F.lit(False))
-    items = (
-        F.when(empty_day, F.array().cast(f"array<{ITEM_SCHEMA}>"))
-        .when(readable, F.transform(elements, lambda e: F.from_json(e, ITEM_SCHEMA)))
-    )
-    return F.struct(
-        readable.alias("readable"),
-        items.alias("items"),
-        env["response"]["body"]["numOfRows"].alias("num_rows"),
-    )
-
-
-def with_parsed_body(fetches: DataFrame) -> DataFrame:
-    """Add ``readable``, ``items`` and ``num_rows`` parsed from ``body``."""
-    parsed = parse_body(F.col("body"))
-    return fetches.withColumn("_p", parsed).select(
-        "*", F.col("_p.readable").alias("readable"), F.col("_p.items").alias("items"),
-        F.col("_p.num_rows").alias("num_rows"),
-    ).drop("_p")
+    cols = fetches.columns
+    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
+    s1 = fetches.select(*cols, env["response"]["body"]["items"].alias("_items_txt"),
+                        env["response"]["body"]["numOfRows"].alias("num_rows"))
+    s2 = s1.select(*cols, "_items_txt", "num_rows",
+                   F.from_json(F.col("_items_txt"), "item string")["item"].alias("_item_txt"))
+    item_txt = F.col("_item_txt")
+    elements = (F.when(F.startswith(item_txt, F.lit("[")), F.from_json(item_txt, "array<string>"))
+                .when(F.startswith(item_txt, F.lit("{")), F.array(item_txt)))
+    s3 = s2.select(*cols, "_items_txt", "num_rows", elements.alias("_elements"))
+    all_objects = F.forall(F.col("_elements"), lambda e: F.coalesce(F.startswith(e, F.lit("{")), F.lit(False)))
+    empty_day = F.coalesce(F.col("_items_txt") == F.lit(""), F.lit(False))
+    s4 = s3.select(*cols, "num_rows", "_elements", empty_day.alias("_empty"),
+                   (empty_day | F.coalesce(all_objects, F.lit(False))).alias("readable"))
+    items = (F.when(F.col("_empty"), F.array().cast(f"array<{ITEM_SCHEMA}>"))
+             .when(F.col("readable"), F.transform(F.col("_elements"), lambda e: F.from_json(e, ITEM_SCHEMA))))
+    # A one-element generator ends the chain: filters on ``readable`` stay above
+    # it instead of being rewritten into copies of the parse expressions.
+    result = F.struct(F.col("readable"), items.alias("items"), F.col("num_rows"))
+    return s4.select(*cols, F.inline(F.array(result)))
 
 
 def latest_success_keys(landing: DataFrame) -> DataFrame:
@@ -84,11 +79,17 @@ def stored_fetches(landing: DataFrame) -> DataFrame:
 
 
 def explode_items(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per item element of readable bodies, with its 0-based array position."""
-    readable = parsed.where(F.col("readable"))
-    exploded = readable.select(*keep, F.posexplode("items").alias("pos", "item"))
-    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
-                           *[F.col("item")[f].alias(f) for f in ITEM_FIELDS])
+    """One row per item element of readable bodies, with its 0-based array position.
+
+    ``posexplode_outer`` plus a filter on its output (instead of a filter on
+    ``readable`` before an inner explode) keeps the optimizer from copying the
+    whole parse expression into a pushed-down predicate, where it would be
+    evaluated again for every reference.  Unreadable bodies (NULL items) and
+    empty days give no rows.
+    """
+    exploded = parsed.select(*keep, F.posexplode_outer("items").alias("pos", "item"))
+    return exploded.where(F.col("pos").isNotNull()).select(
+        *keep, F.col("pos").cast("int").alias("pos"), *[F.col("item")[f].alias(f) for f in ITEM_FIELDS])
 
 
 def notice_items_of(landing: DataFrame) -> DataFrame:
