@@ -151,14 +151,20 @@ def centres_frame(spark: SparkSession, centres: dict[int, list[float]]) -> DataF
     return spark.createDataFrame(rows, "cluster int, centroid array<double>")
 
 
-def animal_clusters(spark: SparkSession, root: str, k: int = K_CLUSTERS, max_iter: int = MAX_ITER,
-                    seed: str = SEED, target: str | None = None) -> DataFrame:
-    """Fifty clusters of the scaled training vectors; every animal labelled; centres stored."""
+def labelled_vectors(spark: SparkSession, root: str, k: int = K_CLUSTERS, max_iter: int = MAX_ITER,
+                     seed: str = SEED, target: str | None = None) -> DataFrame:
+    """Scaled vectors with cluster and centroid; the centres are stored in ``target``."""
     vectors, _ = _scaled(spark, root)
     labelled, centres = fit_clusters(spark, vectors, k, max_iter, seed)
     target = target or work_path(spark, "centres")
     centres_frame(spark, centres).write.mode("overwrite").parquet(target)
-    return labelled.select("desertion_no", "cluster", "centroid")
+    return labelled
+
+
+def animal_clusters(spark: SparkSession, root: str, k: int = K_CLUSTERS, max_iter: int = MAX_ITER,
+                    seed: str = SEED, target: str | None = None) -> DataFrame:
+    """Fifty clusters of the scaled training vectors; every animal labelled; centres stored."""
+    return labelled_vectors(spark, root, k, max_iter, seed, target).select("desertion_no", "cluster", "centroid")
 
 
 def cluster_sample(spark: SparkSession, root: str, n: int = 5, seed: str = "1") -> DataFrame:
@@ -215,9 +221,8 @@ def silhouette_of(labelled: DataFrame, block_rows: int = 1024) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
     """Silhouette of every training animal in its cluster; the overall score is their mean."""
-    labelled = animal_clusters(spark, root).join(scaled_features(spark, root), "desertion_no")
-    return silhouette_of(labelled.select("desertion_no", "cluster", "vec")) \
-        .select("desertion_no", "cluster", "silhouette")
+    labelled = labelled_vectors(spark, root).select("desertion_no", "cluster", "vec")
+    return silhouette_of(labelled).select("desertion_no", "cluster", "silhouette")
 
 
 def build_recommender(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
