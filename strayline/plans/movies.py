@@ -16,6 +16,7 @@ from strayline.functions.html import block_links_udf, element_texts_udf
 from strayline.operators.dedup import latest_per_key, null_last_desc
 from strayline.session import work_path
 from strayline.sources.files import read_json_documents, write_json_documents
+from strayline.sources.http import fetch_table, replay_fetch
 from strayline.sources.tables import read_table
 
 MISSING = "없음"
@@ -205,6 +206,30 @@ def movie_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 BREED_BASE = "https://encyclopedia.example/"
+MOVIE_DETAIL_URL = "https://movie.example/film/detail?code="
+BREED_LIST_URL = "https://encyclopedia.example/breeds/list?group=17&page="
+BREED_LIST_PAGES = 13
+
+
+def page_fetch(spark: SparkSession, root: str, transport=None, detail_url: str = MOVIE_DETAIL_URL,
+               list_url: str = BREED_LIST_URL, list_pages: int = BREED_LIST_PAGES) -> DataFrame:
+    """Fetch every movie's detail page and the breed list pages, keeping body, status and error.
+
+    The plan has one request per movie code (no collect of codes to the
+    driver) and one per list page.  With a ``transport`` the pages are fetched
+    over HTTP; without one the newest archived fetch of each url answers it.
+    """
+    movies = _movies(spark, root).select("movie_code").distinct()
+    details = movies.select("movie_code", F.concat(F.lit(detail_url), F.col("movie_code")).alias("url"))
+    lists = spark.range(1, list_pages + 1).select(
+        F.lit(None).cast("string").alias("movie_code"),
+        F.concat(F.lit(list_url), F.col("id").cast("string")).alias("url"))
+    plan = details.unionByName(lists).withColumn("params", F.create_map().cast("map<string,string>"))
+    if transport is not None:
+        return fetch_table(plan, transport).drop("params")
+    archive = _web_pages(spark, root, ["url", "fetched_at", "page_id", "http_status", "html"]) \
+        .withColumnRenamed("html", "body")
+    return replay_fetch(plan, archive, ["url"], ["fetched_at", "page_id"]).drop("params")
 
 
 def _list_pages(pages: DataFrame) -> DataFrame:

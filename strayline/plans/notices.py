@@ -20,6 +20,7 @@ from strayline.operators.joins import broadcast_if_small
 from strayline.session import work_path
 from strayline.sources import notices as src
 from strayline.sources.files import read_csv, string_schema, write_csv
+from strayline.sources.http import daily_request_plan, fetch_table, replay_fetch
 from strayline.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2023, 1, 1)
@@ -142,6 +143,27 @@ def notice_fetch_failures(spark: SparkSession, root: str, as_of: dt.date = DEFAU
     return out
 
 
+NOTICE_SERVICE_URL = "https://notice-service.example/abandonmentPublic"
+REQUEST_PARAMS = {"numOfRows": "1000", "_type": "json"}
+
+
+def notice_fetch(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 40,
+                 transport=None, url: str = NOTICE_SERVICE_URL) -> DataFrame:
+    """Send the planned daily requests and keep each response with its status and error.
+
+    With a ``transport`` the requests go over HTTP in ``mapInPandas`` tasks;
+    without one they are answered from the recorded fetches in the landing
+    table (the newest per day and page), which re-runs a window offline.
+    """
+    plan = daily_request_plan(spark, url, as_of, days_back, REQUEST_PARAMS)
+    if transport is not None:
+        return fetch_table(plan, transport)
+    recorded = landing(spark, root, day_list(as_of, 0, days_back))
+    out = replay_fetch(plan, recorded, ["req_day", "page_no"], ["fetched_at", "fetch_id"])
+    return out.select("req_day", "page_no", "url", redact(F.col("params")).alias("params"),
+                      "http_status", "body", "error")
+
+
 # --------------------------------------------------------------------------- items
 
 def notice_items_observed(spark: SparkSession, root: str, days: list[str] | None = None):
