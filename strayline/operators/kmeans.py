@@ -43,6 +43,24 @@ def nearest_centre(vec: Column, centres: dict[int, list[float]]) -> Column:
     return nearest(vec)
 
 
+def nearest_centres(vec: Column, centres: dict[int, list[float]], n: int) -> Column:
+    """Ids of the ``n`` nearest centres, nearest first (ties to the lower id)."""
+    ids = np.array(sorted(centres), dtype=np.int64)
+    coords = np.array([centres[i] for i in ids], dtype=float)
+    take = min(n, len(ids))
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest(v: pd.Series) -> pd.Series:
+        if len(v) == 0:
+            return pd.Series([], dtype=object)
+        pts = np.stack(v.to_numpy()).astype(float)
+        d = ((pts[:, None, :] - coords[None, :, :]) ** 2).sum(axis=2)
+        order = np.argsort(d, axis=1, kind="stable")[:, :take]
+        return pd.Series([ids[row].astype("int32").tolist() for row in order], dtype=object)
+
+    return nearest(vec)
+
+
 def initial_centres(points: DataFrame, k: int, seed: str, dim: int) -> dict[int, list[float]]:
     distinct = points.select("vec").distinct()
     order = F.md5(F.concat(F.lit(f"{seed}|"), F.to_json(F.col("vec"))))

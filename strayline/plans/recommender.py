@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strayline.operators import kmeans
 from strayline.operators.blocks import DEFAULT_BLOCK_ROWS, block_count, block_pairs
 from strayline.operators.joins import bounded_collect
-from strayline.operators.similarity import cosine_top_k
+from strayline.operators.similarity import cosine_top_k, cosine_top_k_approx
 from strayline.plans.features import build_features
 from strayline.plans.notices import current_notices
 from strayline.session import work_path
@@ -107,6 +107,15 @@ def similar_animals(spark: SparkSession, root: str, k: int = K_NEIGHBORS, target
     return spark.read.parquet(target)
 
 
+def similar_animals_approx(spark: SparkSession, root: str, k: int = K_NEIGHBORS, lists: int = 50,
+                           probes: int = 4) -> DataFrame:
+    """Approximate ten most similar animals by cosine, searching only nearby inverted lists."""
+    vectors, _ = _scaled(spark, root)
+    edges = cosine_top_k_approx(spark, vectors, "desertion_no", "vec", work_path(spark, "unit_vectors"),
+                                k, lists, probes)
+    return edges.select("desertion_no", F.col("neighbor_id").alias("neighbor_no"), "rank", "cosine")
+
+
 def neighbor_lists_of(edges: DataFrame) -> DataFrame:
     """Neighbour ids of each animal in rank order (at most k per animal)."""
     grouped = edges.groupBy("desertion_no").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbor_no"))).alias("l"))
