@@ -13,6 +13,11 @@ VISITOR_RSD = 0.01
 EXACT_BELOW = 1000
 
 
+def utc_day(ts: str):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int"))
+
+
 def access_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The raw records with redelivered copies removed, all columns unchanged."""
     return al.dedup_records(al.access_log(spark, root))
@@ -34,7 +39,7 @@ def access_log_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Requests, distinct clients, sessions, signed-in members and posts per UTC day."""
     log = al.decoded_log(spark, root)
     member = F.when(F.col("user_name") != F.lit(al.ANONYMOUS), F.col("user_name"))
-    return log.groupBy(F.to_date("event_time").alias("day")).agg(
+    return log.groupBy(utc_day("event_time").alias("day")).agg(
         F.count("*").alias("requests"),
         F.count_distinct("ip").alias("clients"),
         F.count_distinct("session_id").alias("sessions"),
@@ -59,7 +64,7 @@ def session_activity(spark: SparkSession, root: str) -> DataFrame:
 def top_urls_by_day(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` most requested urls of each UTC day (ties by url)."""
     log = al.decoded_log(spark, root).where(F.col("event_time").isNotNull() & F.col("url").isNotNull())
-    counts = log.groupBy(F.to_date("event_time").alias("day"), "url").agg(F.count("*").alias("requests"))
+    counts = log.groupBy(utc_day("event_time").alias("day"), "url").agg(F.count("*").alias("requests"))
     w = Window.partitionBy("day").orderBy(F.col("requests").desc(), F.col("url"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "url", "requests")
@@ -75,7 +80,7 @@ def distinct_visitors_approx(spark: SparkSession, root: str, rsd: float = VISITO
     days carry no error at all.
     """
     log = al.decoded_log(spark, root).where(F.col("ip").isNotNull() & F.col("event_time").isNotNull()) \
-        .select(F.to_date("event_time").alias("day"), "ip")
+        .select(utc_day("event_time").alias("day"), "ip")
     approx = log.groupBy("day").agg(F.approx_count_distinct("ip", rsd).alias("estimate"))
     small = approx.where(F.col("estimate") < exact_below).select("day")
     exact = log.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct("ip").alias("exact"))
