@@ -70,8 +70,11 @@ def initial_centres(points: DataFrame, k: int, seed: str, dim: int) -> dict[int,
 
 def lloyd_step(points: DataFrame, centres: dict[int, list[float]], dim: int) -> dict[int, list[float]]:
     labelled = points.select(nearest_centre(F.col("vec"), centres).alias("cluster"), "vec")
+    # Map tasks combine their points into at most k partial sums, so the merge
+    # of those partials can run as one small task.
     sums = labelled.groupBy("cluster").agg(
-        F.count("*").alias("n"), *[F.sum(F.col("vec")[j].cast(SUM_TYPE)).alias(f"s{j}") for j in range(dim)])
+        F.count("*").alias("n"), *[F.sum(F.col("vec")[j].cast(SUM_TYPE)).alias(f"s{j}") for j in range(dim)]) \
+        .coalesce(1)
     out = {}
     for r in sums.collect():
         out[int(r["cluster"])] = [float(r[f"s{j}"] / r["n"]) for j in range(dim)]
