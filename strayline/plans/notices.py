@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -389,18 +390,56 @@ def merge_refresh_states(old: DataFrame, new: DataFrame) -> DataFrame:
     return agg.select("desertion_no", "ins.*", "upd.*")
 
 
-def refresh_notices(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Merge all readable fetches into the warehouse notice table.
+def _latest_progress(spark: SparkSession, target: str):
+    """(version, upto) of the last committed merge, or (0, None) for a new table."""
+    try:
+        marks = spark.read.schema("version long, upto_time timestamp, upto_fetch long").json(f"{target}/_progress")
+        last = marks.orderBy(F.col("version").desc()).limit(1).collect()
+    except AnalysisException:
+        return 0, None
+    if not last:
+        return 0, None
+    return int(last[0]["version"]), (last[0]["upto_time"], int(last[0]["upto_fetch"]))
+
+
+def refresh_notices(spark: SparkSession, root: str, target: str | None = None,
+                    batch_days: int | None = None) -> DataFrame:
+    """Merge readable fetches into the warehouse notice table, resumably.
 
     Unseen notices are inserted with their first listing's cleaned columns;
     later listings change only the status, and only to a closing status.  The
-    merge state is written to ``target`` and the table is derived from it, so
-    applying the same fetches again leaves the table unchanged.
+    table is kept as a merge state under ``target/state/v=<n>``; after each
+    batch of fetches (``batch_days`` days of fetch time, or all pending ones)
+    a progress mark ``target/_progress`` records the last applied fetch.  A
+    rerun continues after that mark, so a stop neither loses nor doubles a
+    batch, and re-applying fetches that were already merged changes nothing.
     """
-    state = notice_refresh_state(_ordered_listings(spark, root))
-    target = target or work_path(spark, "notice_refresh_state")
-    state.write.mode("overwrite").parquet(target)
-    return apply_refresh(spark.read.parquet(target))
+    target = target or work_path(spark, "notice_refresh")
+    version, upto = _latest_progress(spark, target)
+    listings = _ordered_listings(spark, root)
+    if upto is not None:
+        after = (F.col("fetched_at") > F.lit(upto[0])) | (
+            (F.col("fetched_at") == F.lit(upto[0])) & (F.col("fetch_id") > F.lit(upto[1])))
+        listings = listings.where(after)
+    day = F.to_date("fetched_at")
+    days = [r[0] for r in listings.select(day.alias("d")).distinct().orderBy("d").collect()]
+    step = batch_days or max(len(days), 1)
+    for i in range(0, len(days), step):
+        chunk = days[i:i + step]
+        batch = listings.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
+        state = notice_refresh_state(batch)
+        if version:
+            state = merge_refresh_states(spark.read.parquet(f"{target}/state/v={version}"), state)
+        last = batch.select(F.max(F.struct("fetched_at", "fetch_id")).alias("m")).first()["m"]
+        state.write.mode("overwrite").parquet(f"{target}/state/v={version + 1}")
+        version += 1
+        spark.createDataFrame([(version, last["fetched_at"], int(last["fetch_id"]))],
+                              "version long, upto_time timestamp, upto_fetch long") \
+            .coalesce(1).write.mode("append").json(f"{target}/_progress")
+    if not version:
+        empty = notice_refresh_state(listings.limit(0))
+        return apply_refresh(empty)
+    return apply_refresh(spark.read.parquet(f"{target}/state/v={version}"))
 
 
 def notice_status_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -40,3 +40,15 @@ def test_split_batches_and_reapplying_give_the_same_table(spark):
     merged = merge_refresh_states(s1, s2)
     assert table(merged) == whole
     assert table(merge_refresh_states(merged, s2)) == whole
+
+
+def test_resumable_refresh_matches_one_batch(spark, data_dir, scratch_dir):
+    import os
+
+    from strayline.plans.notices import refresh_notices
+    root = os.path.join(data_dir, "sf0.01")
+    whole = sorted(map(tuple, refresh_notices(spark, root, target=f"{scratch_dir}/a").collect()))
+    monthly = sorted(map(tuple, refresh_notices(spark, root, target=f"{scratch_dir}/b", batch_days=30).collect()))
+    assert monthly == whole
+    resumed = sorted(map(tuple, refresh_notices(spark, root, target=f"{scratch_dir}/b", batch_days=30).collect()))
+    assert resumed == whole
