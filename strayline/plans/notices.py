@@ -218,15 +218,18 @@ DAILY_COLUMNS = ["desertion_no", "color", "sex", "kind_nm", "age", "weight", "ne
                  "happen_dt", "happen_place", "special_mark", "profile", "st_cd", "std_date", "notice_dt"]
 
 
-def daily_notices(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 20) -> DataFrame:
+def daily_notices(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 20,
+                  report: str | None = None) -> DataFrame:
     """Notices of the last twenty stored days in the fifteen-column warehouse shape.
 
     Documents are parsed with a declared schema; unreadable stored days give no
-    rows (see ``unreadable_notice_days`` for the report).  Shelters are attached
+    rows and are listed in ``report`` (day, page and reason).  Shelters are attached
     by exact phone text with a left join; a phone shared by k shelters gives k
     rows, as the warehouse load does.
     """
-    items, _ = notice_items_observed(spark, root, day_list(as_of, 1, days_back))
+    days = day_list(as_of, 1, days_back)
+    skipped_days(spark, root, days).write.mode("overwrite").json(report or work_path(spark, "daily_skipped_days"))
+    items, _ = notice_items_observed(spark, root, days)
     cols = _cleaned(items)
     base = items.select(*[cols[c].alias(c) for c in DAILY_COLUMNS if c not in ("st_cd", "std_date")],
                         F.col("careTel").alias("_tel"))
@@ -265,8 +268,7 @@ def _export(spark, root, as_of, first, last, columns, raw_color, target, report)
         cols["color"] = cols["raw_color"]
     rows = items.select(*[cols[c].alias(c) for c in columns])
     write_csv(rows, target)
-    if report:
-        skipped_days(spark, root, days).write.mode("overwrite").json(report)
+    skipped_days(spark, root, days).write.mode("overwrite").json(report or f"{target}_skipped_days")
     return read_csv(spark, target, string_schema(columns))
 
 
@@ -275,7 +277,8 @@ def history_export(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
     """Days 365 to 200 before the run date as a thirteen-column CSV, colour coded.
 
     Returns the rows as the written CSV reads back.  Days without a stored or
-    readable body are skipped and, given ``report``, listed there.
+    readable body are skipped and listed in ``report`` (default: beside the
+    target).
     """
     target = target or work_path(spark, "history_export")
     return _export(spark, root, as_of, 200, 365, HISTORY_COLUMNS, False, target, report)
