@@ -72,6 +72,18 @@ def read_json_documents(spark: SparkSession, path: str, day: str,
     return docs.select(F.inline("data"))
 
 
+def json_document_scan(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+    """Read files that each hold one (multi-line) JSON document, with a declared schema.
+
+    A file that does not parse keeps its text in ``_corrupt_record`` and its
+    name in ``source_file`` so that callers can report and skip it.
+    """
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
+    df = (spark.read.schema(with_corrupt).option("multiLine", "true").option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", "_corrupt_record").json(paths))
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a folder of line-delimited JSON with a declared schema."""
     return spark.read.schema(schema).json(path)
