@@ -1,7 +1,8 @@
 """Deterministic k-means (Lloyd iterations) as DataFrame jobs.
 
-* Initial centres are the ``k`` distinct vectors with the smallest MD5 of
-  ``seed | vector`` - repeatable and independent of row order and partitioning.
+* Initial centres come from a k-means|| style seeding whose random choices
+  are hashes of the seed and the vector - repeatable and independent of row
+  order and partitioning.
 * Each iteration assigns every point to its nearest centre (ties to the lower
   cluster id; at most ``k`` centres travel with the task) and recomputes the
   means with an aggregate.  Coordinates are summed as decimals,
@@ -61,11 +62,69 @@ def nearest_centres(vec: Column, centres: dict[int, list[float]], n: int) -> Col
     return nearest(vec)
 
 
-def initial_centres(points: DataFrame, k: int, seed: str, dim: int) -> dict[int, list[float]]:
+def nearest_distance(vec: Column, centres: list[list[float]]) -> Column:
+    """Squared Euclidean distance to the nearest of ``centres``."""
+    coords = np.array(centres, dtype=float)
+
+    @F.pandas_udf(T.DoubleType())
+    def nearest(v: pd.Series) -> pd.Series:
+        if len(v) == 0:
+            return pd.Series([], dtype=float)
+        pts = np.stack(v.to_numpy()).astype(float)
+        return pd.Series(((pts[:, None, :] - coords[None, :, :]) ** 2).sum(axis=2).min(axis=1))
+
+    return nearest(vec)
+
+
+def _uniform(seed: str, salt: int) -> Column:
+    """A repeatable value in (0, 1) per distinct vector, from a hash of seed, salt and vector."""
+    bits = F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), F.to_json(F.col("vec"))), F.lit(1 << 52))
+    return (bits.cast("double") + F.lit(1.0)) / F.lit(float((1 << 52) + 2))
+
+
+def _weighted_plus_plus(cands: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding on a small weighted candidate set (rows of ``cands``)."""
+    chosen = [int(np.argmax(weights))]
+    d2 = ((cands - cands[chosen[0]]) ** 2).sum(axis=1)
+    while len(chosen) < min(k, len(cands)):
+        p = weights * d2
+        if p.sum() <= 0:
+            break
+        nxt = int(rng.choice(len(cands), p=p / p.sum()))
+        chosen.append(nxt)
+        d2 = np.minimum(d2, ((cands - cands[nxt]) ** 2).sum(axis=1))
+    return cands[chosen]
+
+
+def initial_centres(points: DataFrame, k: int, seed: str, dim: int, rounds: int = 5) -> dict[int, list[float]]:
+    """Scalable k-means++ style seeding (k-means||), made repeatable.
+
+    Each round keeps the ``2k`` distinct vectors with the largest
+    ``distance^2 / -ln(u)`` (a weighted sample without replacement, ``u`` a hash
+    of seed, round and vector), so the picks do not depend on partitioning.
+    The at most ``1 + rounds * 2k`` candidates are weighted by the points
+    nearest to them and reduced to ``k`` centres with seeded k-means++ on the
+    driver; only this bounded candidate table is collected.
+    """
     distinct = points.select("vec").distinct()
     order = F.md5(F.concat(F.lit(f"{seed}|"), F.to_json(F.col("vec"))))
-    rows = distinct.orderBy(order, F.to_json(F.col("vec"))).limit(k).collect()
-    return {i: [float(x) for x in r["vec"]] for i, r in enumerate(rows)}
+    first = distinct.orderBy(order, F.to_json(F.col("vec"))).limit(1).collect()
+    if not first:
+        return {}
+    cands = [[float(x) for x in first[0]["vec"]]]
+    for r in range(rounds):
+        score = nearest_distance(F.col("vec"), cands) / -F.log(_uniform(seed, r))
+        picked = distinct.select("vec", score.alias("s")).where(F.col("s") > 0) \
+            .orderBy(F.col("s").desc(), F.to_json(F.col("vec"))).limit(2 * k).collect()
+        cands += [[float(x) for x in row["vec"]] for row in picked]
+    ids = {i: c for i, c in enumerate(cands)}
+    counts = points.groupBy(nearest_centre(F.col("vec"), ids).alias("c")).count().coalesce(1).collect()
+    weights = np.zeros(len(cands))
+    for row in counts:
+        weights[int(row["c"])] = row["count"]
+    rng = np.random.default_rng(int.from_bytes(seed.encode(), "little") % (1 << 32))
+    centres = _weighted_plus_plus(np.array(cands), weights, k, rng)
+    return {i: [float(x) for x in c] for i, c in enumerate(centres)}
 
 
 def lloyd_step(points: DataFrame, centres: dict[int, list[float]], dim: int) -> dict[int, list[float]]:
