@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strayline.operators import kmeans
 from strayline.operators.blocks import DEFAULT_BLOCK_ROWS, block_count, block_pairs
 from strayline.operators.joins import bounded_collect
-from strayline.operators.similarity import cosine_top_k, cosine_top_k_approx
+from strayline.operators.similarity import cosine_top_k_approx, cosine_top_k_exact
 from strayline.plans.features import build_features
 from strayline.plans.notices import current_notices
 from strayline.session import work_path
@@ -100,7 +100,7 @@ def scaled_features(spark: SparkSession, root: str) -> DataFrame:
 def similar_animals(spark: SparkSession, root: str, k: int = K_NEIGHBORS, target: str | None = None) -> DataFrame:
     """Each training animal's ``k`` most similar other animals by cosine, over all animals; stored."""
     vectors, _ = _scaled(spark, root)
-    edges = cosine_top_k(vectors, "desertion_no", "vec", k)
+    edges = cosine_top_k_exact(spark, vectors, "desertion_no", "vec", work_path(spark, "unit_vectors"), k)
     target = target or work_path(spark, "neighbour_index")
     edges.select("desertion_no", F.col("neighbor_id").alias("neighbor_no"), "rank", "cosine") \
         .write.mode("overwrite").parquet(target)
@@ -244,7 +244,8 @@ def build_recommender(spark: SparkSession, root: str, folder: str | None = None)
     labelled, centres = fit_clusters(spark, vectors, folder=f"{folder}/vectors")
     centres_frame(spark, centres).write.mode("overwrite").parquet(f"{folder}/centres")
     labelled.select("desertion_no", "cluster").write.mode("overwrite").parquet(f"{folder}/labels")
-    edges = cosine_top_k(spark.read.parquet(f"{folder}/vectors"), "desertion_no", "vec", K_NEIGHBORS)
+    edges = cosine_top_k_exact(spark, spark.read.parquet(f"{folder}/vectors"), "desertion_no", "vec",
+                               f"{folder}/unit_vectors", K_NEIGHBORS)
     neighbor_lists_of(edges.withColumnRenamed("neighbor_id", "neighbor_no")) \
         .write.mode("overwrite").parquet(f"{folder}/neighbours")
     labels = spark.read.parquet(f"{folder}/labels")
