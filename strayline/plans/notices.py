@@ -417,8 +417,10 @@ def refresh_notices(spark: SparkSession, root: str, target: str | None = None,
     rerun continues after that mark, so a stop neither loses nor doubles a
     batch, and re-applying fetches that were already merged changes nothing.
     """
-    target = target or work_path(spark, "notice_refresh")
-    version, upto = _latest_progress(spark, target)
+    if target is None:
+        target, version, upto = work_path(spark, "notice_refresh"), 0, None
+    else:
+        version, upto = _latest_progress(spark, target)
     listings = _ordered_listings(spark, root)
     if upto is not None:
         after = (F.col("fetched_at") > F.lit(upto[0])) | (
