@@ -187,17 +187,23 @@ def cluster_sample(spark: SparkSession, root: str, n: int = 5, seed: str = "1")
 
 def _silhouette_kernel(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
     if q.empty or c.empty:
-        return pd.DataFrame({"vec": [], "other": [], "dist_sum": [], "members": []})
+        return pd.DataFrame({"vec": pd.Series([], dtype=object), "other": pd.Series([], dtype="int64"),
+                             "dist_sum": pd.Series([], dtype=float), "members": pd.Series([], dtype=float)})
     qv = np.stack(q["vec"].to_numpy()).astype(float)
     cv = np.stack(c["cvec"].to_numpy()).astype(float)
     cnt = c["cnt"].to_numpy().astype(float)
     d = np.sqrt(np.maximum(((qv[:, None, :] - cv[None, :, :]) ** 2).sum(axis=2), 0.0))
-    out = []
-    for cl in np.unique(c["ccluster"].to_numpy()):
-        mask = c["ccluster"].to_numpy() == cl
-        sums = d[:, mask] @ cnt[mask]
-        out.append(pd.DataFrame({"vec": list(qv), "other": int(cl), "dist_sum": sums, "members": cnt[mask].sum()}))
-    return pd.concat(out, ignore_index=True)
+    clusters, inverse = np.unique(c["ccluster"].to_numpy(), return_inverse=True)
+    weights = np.zeros((len(cv), len(clusters)))
+    weights[np.arange(len(cv)), inverse] = cnt
+    sums = d @ weights
+    nq, nk = sums.shape
+    return pd.DataFrame({
+        "vec": [row.tolist() for row in qv for _ in range(nk)],
+        "other": np.tile(clusters.astype(int), nq),
+        "dist_sum": sums.reshape(-1),
+        "members": np.tile(weights.sum(axis=0), nq),
+    })
 
 
 def silhouette_of(labelled: DataFrame, block_rows: int = 1024) -> DataFrame:
@@ -214,7 +220,7 @@ def silhouette_of(labelled: DataFrame, block_rows: int = 1024) -> DataFrame:
                        cands.withColumn("ck", F.xxhash64("cvec", "ccluster")), "k", "ck", blocks)
     schema = "vec array<double>, other int, dist_sum double, members double"
     sums = q.cogroup(c).applyInPandas(_silhouette_kernel, schema) \
-        .groupBy("vec", "other").agg(F.sum("dist_sum").alias("s"), F.max("members").alias("n"))
+        .groupBy("vec", "other").agg(F.sum("dist_sum").alias("s"), F.sum("members").alias("n"))
     own = groups.select("vec", "cluster")
     joined = sums.join(own, "vec")
     per_vec = joined.groupBy("vec", "cluster").agg(
