@@ -148,3 +148,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
     return spans.select("row.doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(listed("known"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def masked(found_in: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """The rows that ``secret_spans`` kept, with every span of their text replaced by ``mark``.
+
+    Overlapping spans become one mark.  A column n_chars is set to the new length.
+    """
+    text = F.col("row.text")
+
+    def cut(state: Column, s: Column) -> Column:
+        new = s["start"] >= state["at"]
+        gap = F.when(new, F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))).otherwise("")
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap).alias("out"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    whole = F.aggregate("spans", begin, cut, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    clean = F.when(F.size("spans") > 0, whole).otherwise(text)
+    fields = found_in.schema["row"].dataType.fieldNames()
+    changed = {"text": clean} | ({"n_chars": F.length(clean).cast(found_in.schema["row"].dataType["n_chars"].dataType)} if "n_chars" in fields else {})
+    return found_in.select(*[F.when(F.size("spans") > 0, changed[c]).otherwise(F.col(f"row.`{c}`")).alias(c) if c in changed else F.col(f"row.`{c}`").alias(c) for c in fields])
