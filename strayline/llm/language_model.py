@@ -135,7 +135,8 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> np.
             table[old] -= after
             table[:, old] -= before
             table[old, old] -= own
-            left, right, inner = table.sum(axis=1), table.sum(axis=0), np.diag(table)
+            # Other words' pairs with this word count for their own classes wherever it goes.
+            left, right, inner = table.sum(axis=1) + before, table.sum(axis=0) + after, np.diag(table)
             row, column = g(table + after) - g(table), g(table + before[:, None]) - g(table)
             gain = row.sum(axis=1) - np.diag(row) + column.sum(axis=0) - np.diag(column)
             gain += g(inner + after + before + own) - g(inner)
