@@ -89,30 +89,31 @@ class _TextGrabber(_Walker):
 
 
 class _BlockLinks(_Walker):
-    """For each block matching a selector, the ``href`` of its first ``a`` (None if none)."""
+    """For each block matching a selector, nested ones too, the ``href`` of its first ``a`` (None if none)."""
 
     def __init__(self, block: Selector, limit: int):
         super().__init__()
         self.block, self.limit = block, limit
         self.links: list[str | None] = []
         self.found: list[bool] = []
-        self.block_depth: int | None = None
+        self.open: dict[int, int] = {}  # block number -> depth of its element
 
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
-        if self.block_depth is None and self.block.matches(tag, a) and len(self.links) < self.limit:
+        if tag == "a":
+            for i in self.open:
+                if not self.found[i]:
+                    self.found[i], self.links[i] = True, a.get("href")
+        if len(self.links) < self.limit and self.block.matches(tag, a):
+            self.open[len(self.links)] = len(self.stack)
             self.links.append(None)
             self.found.append(False)
-            self.block_depth = len(self.stack)
-        elif self.block_depth is not None and tag == "a" and not self.found[-1]:
-            self.found[-1] = True
-            self.links[-1] = a.get("href")
         self._push(tag)
 
     def handle_endtag(self, tag):
         depth = self._pop(tag)
-        if depth is not None and self.block_depth is not None and depth <= self.block_depth:
-            self.block_depth = None
+        if depth is not None:
+            self.open = {i: d for i, d in self.open.items() if d < depth}
 
 
 def element_texts(html: str | None, selectors: list[str]) -> list[str | None]:
@@ -148,14 +149,14 @@ def element_texts_udf(selectors: list[str], names: list[str]):
 
 
 def block_links_udf(block: str, limit: int):
-    """Pandas UDF: html -> array of ``"1" + href`` (block with a link) or ``"0"`` (no link)."""
+    """Pandas UDF: html -> array of ``"1" + href`` (a link), ``"2"`` (a link to nowhere) or ``"0"`` (no link)."""
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def extract(html: pd.Series) -> pd.Series:
         out = []
         for h in html:
             found = block_links(h if isinstance(h, str) else None, block, limit)
-            out.append([("1" + href) if ok and href is not None else "0" for ok, href in found])
+            out.append(["0" if not ok else "2" if href is None else "1" + href for ok, href in found])
         return pd.Series(out, dtype=object)
 
     return extract

@@ -1,19 +1,8 @@
-"""Join helpers for the small dimension tables (shelters, districts, word lists)."""
+"""Collecting small control tables with a size check."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimension tables up to this many rows are shipped whole to every task; larger
-# ones go through the planner's own choice (a shuffled sort-merge join).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension table for broadcast only after checking its row count."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small control table (word list, bounds, centroids) with a size check."""

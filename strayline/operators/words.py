@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strayline.operators.joins import broadcast_if_small
 
 # The tags kept as content words: numerals, bound and common/proper nouns,
 # roots, verbs, adjectives and general adverbs.
@@ -34,7 +33,7 @@ def content_words(df: DataFrame, key: str, text: str, tags: DataFrame, keep: lis
     if prefixes is None:
         tagged = tokens.select(key, "pos").limit(0).withColumn("morpheme", F.lit(None).cast("string"))
     else:
-        matched = prefixes.join(broadcast_if_small(kept_tags.select("morpheme").distinct()), "morpheme")
+        matched = prefixes.join(kept_tags.select("morpheme").distinct(), "morpheme")
         best = Window.partitionBy(key, "pos").orderBy(F.col("n").desc())
         tagged = matched.withColumn("r", F.row_number().over(best)).where(F.col("r") == 1).select(key, "pos", "morpheme")
     words = tagged.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "morpheme"))).alias("w"))

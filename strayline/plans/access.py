@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from strayline.sources import access_log as al
 
-# Relative standard deviation of the distinct-visitor sketch, and the estimate
-# below which a day is counted exactly instead.
-VISITOR_RSD = 0.01
-EXACT_BELOW = 1000
+# 2 to this power addresses are counted exactly; beyond that the error is about 1%.
+VISITOR_SKETCH = 14
 
 
 def utc_day(ts: str):
@@ -70,22 +68,15 @@ def top_urls_by_day(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "url", "requests")
 
 
-def distinct_visitors_approx(spark: SparkSession, root: str, rsd: float = VISITOR_RSD,
-                             exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct client addresses per day, estimated with a HyperLogLog++ sketch.
+def distinct_visitors_approx(spark: SparkSession, root: str, lg_entries: int = VISITOR_SKETCH) -> DataFrame:
+    """Distinct client addresses per day, estimated with a theta sketch.
 
-    The sketch (relative standard deviation ``rsd``) is merged map-side, so one
-    very active client costs nothing extra.  Days whose estimate is below
-    ``exact_below`` are then counted exactly on their own rows only, so small
-    days carry no error at all.
+    The sketch holds up to ``2 ** lg_entries`` hashed addresses, so smaller days are
+    exact.  It is merged map-side: one very active client costs nothing extra.
     """
-    log = al.decoded_log(spark, root).where(F.col("ip").isNotNull() & F.col("event_time").isNotNull()) \
-        .select(utc_day("event_time").alias("day"), "ip")
-    approx = log.groupBy("day").agg(F.approx_count_distinct("ip", rsd).alias("estimate"))
-    small = approx.where(F.col("estimate") < exact_below).select("day")
-    exact = log.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct("ip").alias("exact"))
-    out = approx.join(exact, "day", "left")
-    return out.select("day", F.coalesce("exact", "estimate").cast("bigint").alias("visitors"))
+    log = al.decoded_log(spark, root).where(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
+    sketches = log.groupBy(utc_day("event_time").alias("day")).agg(F.theta_sketch_agg("ip", lg_entries).alias("sketch"))
+    return sketches.select("day", F.theta_sketch_estimate("sketch").alias("visitors"))
 
 
 def late_log_records(spark: SparkSession, root: str, max_delay: int = 600) -> DataFrame:

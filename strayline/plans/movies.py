@@ -170,7 +170,8 @@ def rating_harvest(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
 
     Documents are ``{meta: {desc, cols}, data: [row]}``, one per movie and day,
     in ``<target>/day=<yyyyMMdd>/``.  Failed page fetches are logged by
-    ``movie_fetch_failures``; a bad page only yields ``없음`` fields.
+    ``movie_fetch_failures``, and written as JSON lines to ``<target>_failures``; a bad
+    page only yields ``없음`` fields.
     """
     day = compact_date(as_of)
     fields = movie_page_fields(spark, root)
@@ -178,6 +179,7 @@ def rating_harvest(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
     target = target or work_path(spark, "ratings")
     write_json_documents(rows, target, "movie ratings harvested from detail pages", RATING_COLUMN_DOCS,
                          day_col="std_date")
+    movie_fetch_failures(spark, root).write.mode("append").json(f"{target}_failures")
     return rows
 
 
@@ -208,19 +210,22 @@ def movie_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
 BREED_BASE = "https://encyclopedia.example/"
 MOVIE_DETAIL_URL = "https://movie.example/film/detail?code="
 BREED_LIST_URL = "https://encyclopedia.example/breeds/list?group=17&page="
-BREED_LIST_PAGES = 13
 
 
 def page_fetch(spark: SparkSession, root: str, transport=None, detail_url: str = MOVIE_DETAIL_URL,
-               list_url: str = BREED_LIST_URL, list_pages: int = BREED_LIST_PAGES) -> DataFrame:
+               list_url: str = BREED_LIST_URL, list_pages: int | None = None) -> DataFrame:
     """Fetch every movie's detail page and the breed list pages, keeping body, status and error.
 
     The plan has one request per movie code (no collect of codes to the
-    driver) and one per list page.  With a ``transport`` the pages are fetched
+    driver) and one per list page; unless ``list_pages`` says how many there are, the
+    archive's own list pages tell.  With a ``transport`` the pages are fetched
     over HTTP; without one the newest archived fetch of each url answers it.
     """
     movies = _movies(spark, root).select("movie_code").distinct()
     details = movies.select("movie_code", F.concat(F.lit(detail_url), F.col("movie_code")).alias("url"))
+    if list_pages is None:
+        known = _list_pages(_web_pages(spark, root, ["url", "movie_code"]))
+        list_pages = known.agg(F.max("list_page")).first()[0] or 1
     lists = spark.range(1, list_pages + 1).select(
         F.lit(None).cast("string").alias("movie_code"),
         F.concat(F.lit(list_url), F.col("id").cast("string")).alias("url"))

@@ -9,6 +9,7 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -17,7 +18,6 @@ from pyspark.sql import types as T
 
 from strayline.functions.cleaning import (CLOSED_PREFIX, IN_CARE, breed_name, color_code, compact_date,
                                           has_weight_number, strip_unit)
-from strayline.operators.joins import broadcast_if_small
 from strayline.session import work_path
 from strayline.sources import notices as src
 from strayline.sources.files import read_csv, string_schema, write_csv
@@ -148,18 +148,31 @@ NOTICE_SERVICE_URL = "https://notice-service.example/abandonmentPublic"
 REQUEST_PARAMS = {"numOfRows": "1000", "_type": "json"}
 
 
+def more_notices(body: str, page_no: int) -> bool:
+    """Whether a day has notices after this page, by the totals in the response."""
+    try:
+        found = json.loads(body)["response"]["body"]
+        return page_no * int(found["numOfRows"]) < int(found["totalCount"])
+    except (ValueError, KeyError, TypeError):
+        return False
+
+
 def notice_fetch(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 40,
                  transport=None, url: str = NOTICE_SERVICE_URL) -> DataFrame:
     """Send the planned daily requests and keep each response with its status and error.
 
-    With a ``transport`` the requests go over HTTP in ``mapInPandas`` tasks;
-    without one they are answered from the recorded fetches in the landing
-    table (the newest per day and page), which re-runs a window offline.
+    With a ``transport`` the requests go over HTTP in ``mapInPandas`` tasks, page
+    after page until a day's notices are complete; without one every recorded page
+    of the landing table answers (the newest fetch of each), which re-runs a window
+    offline.
     """
     plan = daily_request_plan(spark, url, as_of, days_back, REQUEST_PARAMS)
     if transport is not None:
-        return fetch_table(plan, transport)
+        return fetch_table(plan, transport, more=more_notices)
     recorded = landing(spark, root, day_list(as_of, 0, days_back))
+    later = recorded.where("page_no > 1").select("req_day", "page_no").distinct()
+    page = lambda k, v: F.when(k == F.lit("pageNo"), F.col("page_no").cast("string")).otherwise(v)
+    plan = plan.unionByName(plan.drop("page_no").join(later, "req_day").withColumn("params", F.transform_values("params", page)))
     out = replay_fetch(plan, recorded, ["req_day", "page_no"], ["fetched_at", "fetch_id"])
     return out.select("req_day", "page_no", "url", redact(F.col("params")).alias("params"),
                       "http_status", "body", "error")
@@ -233,7 +246,7 @@ def daily_notices(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
     cols = _cleaned(items)
     base = items.select(*[cols[c].alias(c) for c in DAILY_COLUMNS if c not in ("st_cd", "std_date")],
                         F.col("careTel").alias("_tel"))
-    shel = broadcast_if_small(shelters(spark, root, ["st_cd", "care_tel"]))
+    shel = shelters(spark, root, ["st_cd", "care_tel"])
     joined = base.join(shel, base["_tel"] == shel["care_tel"], "left")
     return joined.select(*[
         F.col("st_cd").cast("string").alias("st_cd") if c == "st_cd"
@@ -325,7 +338,7 @@ def warehouse_backfill(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
         source = work_path(spark, "history_export")
         history_export(spark, root, as_of, target=source)
     export = read_csv(spark, source, string_schema(HISTORY_COLUMNS))
-    shel = broadcast_if_small(shelters(spark, root, ["st_cd", "care_nm"]))
+    shel = shelters(spark, root, ["st_cd", "care_nm"])
     joined = export.join(shel, export["st_nm"] == shel["care_nm"], "inner")
     rows = joined.select(*[F.col(c).cast("string").alias(c) if c == "st_cd" else F.col(c) for c in BACKFILL_COLUMNS])
     target = target or work_path(spark, "warehouse_notices")
@@ -472,7 +485,7 @@ def _shelters_by_phone(spark, root):
 def shelter_match_audit(spark: SparkSession, root: str) -> DataFrame:
     """Current notices whose shelter phone matches no shelter or several shelters."""
     notices = current_notices(spark, root).select("desertion_no", "care_tel", "care_nm")
-    phones = broadcast_if_small(_shelters_by_phone(spark, root))
+    phones = _shelters_by_phone(spark, root)
     joined = notices.join(phones, "care_tel", "left")
     out = joined.select("desertion_no", "care_tel", "care_nm",
                         F.coalesce(F.col("matches"), F.lit(0)).alias("matches"),
@@ -483,9 +496,9 @@ def shelter_match_audit(spark: SparkSession, root: str) -> DataFrame:
 def shelter_intake_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Notices per shelter and month of notice start, and how many are closed."""
     notices = current_notices(spark, root).select("desertion_no", "care_tel", "notice_dt", "process_state")
-    shel = broadcast_if_small(shelters(spark, root, ["st_cd", "care_tel"]))
+    shel = shelters(spark, root, ["st_cd", "care_tel"])
     joined = notices.join(shel, "care_tel", "left")
-    month = F.when(F.col("notice_dt").rlike("^[0-9]{8}$"), F.substring("notice_dt", 1, 6))
+    month = F.when(F.col("notice_dt").rlike(r"^[0-9]{8}\z"), F.substring("notice_dt", 1, 6))
     closed = F.startswith(F.col("process_state"), F.lit(CLOSED_PREFIX))
     # desertion_no is unique in current_notices and st_cd in shelters, so each
     # (notice, shelter) row is distinct and plain counts are distinct counts.
@@ -507,7 +520,7 @@ def _plain_number(c):
 def shelter_directory(spark: SparkSession, root: str) -> DataFrame:
     """Every shelter with its district and province names and numeric coordinates."""
     shel = shelters(spark, root)
-    dist = broadcast_if_small(districts(spark, root))
+    dist = districts(spark, root)
     joined = shel.join(dist, "sigungu_cd", "left")
     return joined.select("st_cd", "care_nm", "care_tel", "sigungu_cd", "sigungu_nm", "sido_cd", "sido_nm",
                          _plain_number(F.col("latitude")).alias("latitude"),
@@ -525,7 +538,7 @@ def province_notice_counts(spark: SparkSession, root: str) -> DataFrame:
     notices = current_notices(spark, root).select("desertion_no", "care_tel", "process_state")
     provinces = _shelter_regions(spark, root).where(F.col("sido_cd").isNotNull()) \
         .select("care_tel", "sido_cd", "sido_nm").distinct()
-    joined = notices.join(broadcast_if_small(provinces), "care_tel", "left")
+    joined = notices.join(provinces, "care_tel", "left")
     in_care = F.coalesce(F.col("process_state") == F.lit(IN_CARE), F.lit(False))
     # After the distinct above, each notice meets each province once.
     return joined.groupBy("sido_cd", "sido_nm").agg(F.count("*").alias("notices"),
@@ -540,7 +553,7 @@ def search_animals(spark: SparkSession, root: str, sido_cd: int | None = None, s
                    kind_nm: str | None = None) -> DataFrame:
     """Current notices filtered by any of province, district and breed (each optional)."""
     notices = current_notices(spark, root).drop("care_nm")
-    regions = broadcast_if_small(_shelter_regions(spark, root))
+    regions = _shelter_regions(spark, root)
     joined = notices.join(regions, "care_tel", "left")
     if sido_cd is not None:
         joined = joined.where(F.col("sido_cd") == F.lit(sido_cd))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,12 +65,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     root = checkpoint_root(spark)
     run = uuid.uuid4().hex[:12]
     return "/".join([root, "strayline", run, *parts])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

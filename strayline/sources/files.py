@@ -1,7 +1,8 @@
 """File and warehouse sources and sinks: CSV hand-off files, wrapped JSON
 documents, line-delimited JSON logs and JDBC tables.
 
-CSV files keep NULL and the empty string distinct (NULL is written as ``\\N``),
+CSV files keep NULL and the empty string distinct (NULL is an empty field, the
+empty string a quoted one),
 keep quotes, commas, line breaks and surrounding spaces, and are read back with
 a declared schema.  Warehouse tables are written either through JDBC (a real
 database) or as Parquet folders (the file-based warehouse used in tests).
@@ -13,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NULL_TOKEN = "\\N"
+# Reading turns an empty field into this text and this text into NULL; no real value holds control characters.
+NULL_TOKEN = "\x01null\x01"
 
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -32,12 +33,12 @@ def string_schema(columns: list[str]) -> T.StructType:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a CSV dataset (header in each part, no index column)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV dataset written by :func:`write_csv` with a declared schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", NULL_TOKEN)
             .option("multiLine", "true").option("mode", "PERMISSIVE").csv(path))
 
 
@@ -108,13 +109,3 @@ def jdbc_write(df: DataFrame, url: str, table: str, mode: str, properties: dict
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
-
-
-def append_table(df: DataFrame, target: str) -> None:
-    """Append rows to a Parquet warehouse table; a rerun appends them again."""
-    df.write.mode("append").parquet(target)
-
-
-def overwrite_table(df: DataFrame, target: str) -> None:
-    """Replace a Parquet warehouse table in full."""
-    df.write.mode("overwrite").parquet(target)

@@ -34,29 +34,36 @@ def daily_request_plan(spark: SparkSession, url: str, as_of: dt.date, days_back:
                        F.create_map(*entries).alias("params"))
 
 
-def fetch_table(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
+def fetch_table(requests: DataFrame, transport: Transport, partitions: int | None = None,
+                more: Callable[[str, int], bool] | None = None) -> DataFrame:
     """Add ``http_status``, ``body`` and ``error`` to each request row (columns ``url``, ``params``).
 
     ``transport(url, params)`` returns ``(status, body)``; anything it raises is
     caught and recorded for that row only.  Requests are spread over
-    ``partitions`` tasks.
+    ``partitions`` tasks.  With ``more(body, page_no)``, a request goes on to its next
+    pages (column ``page_no``, parameter ``pageNo``) for as long as that is true.
     """
     schema = requests.schema.simpleString()[len("struct<"):-1] + ", http_status int, body string, error string"
 
+    def answer(url: str, params: dict) -> tuple:
+        try:
+            code, text = transport(url, params)
+            return code, text, None if code == 200 else f"http status {code}"
+        except Exception as exc:
+            return None, None, f"{type(exc).__name__}: {exc}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            status, body, error = [], [], []
-            for url, params in zip(batch["url"], batch["params"]):
-                try:
-                    code, text = transport(url, dict(params) if params is not None else {})
-                    status.append(code)
-                    body.append(text)
-                    error.append(None if code == 200 else f"http status {code}")
-                except Exception as exc:
-                    status.append(None)
-                    body.append(None)
-                    error.append(f"{type(exc).__name__}: {exc}")
-            yield batch.assign(http_status=pd.array(status, dtype="Int32"), body=body, error=error)
+            for row in batch.to_dict("records"):
+                while True:
+                    params = dict(row["params"]) if row["params"] is not None else {}
+                    code, text, error = answer(row["url"], params)
+                    out = pd.DataFrame([row | {"body": text, "error": error}])
+                    yield out.assign(http_status=pd.array([code], dtype="Int32"))
+                    if more is None or code != 200 or not more(text, row["page_no"]):
+                        break
+                    page_no = row["page_no"] + 1
+                    row = row | {"page_no": page_no, "params": params | {"pageNo": str(page_no)}}
 
     spread = requests.repartition(partitions) if partitions else requests
     return spread.mapInPandas(run, schema)

@@ -38,7 +38,9 @@ def with_parsed_body(fetches: DataFrame) -> DataFrame:
     body is unreadable.
     """
     cols = fetches.columns
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
+    # As the only element of an array, a body followed by more text is not readable.
+    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<struct<{ENVELOPE_SCHEMA.replace('response ', 'response: ', 1)}>>")
+    env = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
     s1 = fetches.select(*cols, env["response"]["body"]["items"].alias("_items_txt"),
                         env["response"]["body"]["numOfRows"].alias("num_rows"))
     s2 = s1.select(*cols, "_items_txt", "num_rows",
@@ -92,12 +94,6 @@ def explode_items(parsed: DataFrame, keep: list[str]) -> DataFrame:
         *keep, F.col("pos").cast("int").alias("pos"), *[F.col("item")[f].alias(f) for f in ITEM_FIELDS])
 
 
-def notice_items_of(landing: DataFrame) -> DataFrame:
-    """Items of the stored readable bodies: one row per listed item."""
-    parsed = with_parsed_body(stored_fetches(landing))
-    return explode_items(parsed, ["req_day", "page_no", "fetch_id"])
-
-
 def readable_fetch_items(landing: DataFrame) -> DataFrame:
     """Items of every readable status-200 fetch (not only the stored one)."""
     ok = landing.where(F.col("http_status") == 200)
