@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 
 from strayline.llm.tables import read_table, stored
 
-SEPARATORS = str.maketrans({"\n": " ", "\t": " ", "\r": " "})
+TOGETHER = 200  # texts whose new words are encoded in one call
 
 
 class WordEncoder:
@@ -39,7 +40,7 @@ class WordEncoder:
     tokenizer once and encodes a frequent word once.
     """
 
-    def __init__(self, memory: dict, end_id: int, max_words: int = 500_000):
+    def __init__(self, memory: dict, end_id: int, max_words: int = 1_000_000):
         self.end, self.max_words = np.array([end_id], "<u4"), max_words
         self.words: dict[str, bytes] = memory.setdefault("words", {})
         if "tokenizer" not in memory:
@@ -56,17 +57,18 @@ class WordEncoder:
         for k, word in enumerate(words):
             self.words[word] = ids[cuts[k]:cuts[k + 1]].tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids followed by the end id, as little-endian 32-bit numbers."""
-        words = text.translate(SEPARATORS).split(" ")
-        new = list(set(words).difference(self.words))
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Each text's ids followed by the end id, as little-endian 32-bit numbers."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > self.max_words:
+            self.words.clear()
+            new = words
         if new:
-            if len(self.words) + len(new) > self.max_words:
-                self.words.clear()
-                new = list(set(words))
-            self.learn(new)
-        data = b"".join(map(self.words.__getitem__, words))
-        return np.append(np.frombuffer(data, "<u4"), self.end)
+            self.learn(list(new))
+        for own in split:
+            yield np.append(np.frombuffer(b"".join(map(self.words.__getitem__, own)), "<u4"), self.end)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -86,8 +88,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "")
+            ids_of = chain.from_iterable(encoder.encode(list(batch["text"].iloc[k:k + TOGETHER])) for k in range(0, len(batch), TOGETHER))
+            for doc_id, ids in zip(batch["doc_id"], ids_of):
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start:start + capacity]
                     rows.append((doc_id, piece, start, len(own), own.tobytes(), part, seen[len(own)]))
