@@ -39,21 +39,25 @@ class Pieces:
             elif not (model.is_control(k) or model.is_unknown(k)):
                 piece = piece.replace("▁", " ")
                 self.ids[piece], self.scores[piece], self.texts[k] = k, -float(np.log(k + 1)), piece.encode("utf-8")
-        self.longest = max(map(len, self.ids), default=1)
+        # Scores by every ending of a piece; endings that are no pieces themselves say that a longer one may follow.
+        self.endings = {piece[k:]: -np.inf for piece in self.ids for k in range(len(piece))} | self.scores
         self.byte_score = -2 * float(np.log(model.get_piece_size()))
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
         """The best pieces of each of some distinct words, in sorted order."""
         best, back, last = [0.0], [0], ""
-        scores, longest = self.scores, self.longest
+        find, byte_score = self.endings.get, self.byte_score
         for word in sorted(words):
             shared = len(os.path.commonprefix((word, last)))
             del best[shared + 1:], back[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                top, start = best[end - 1] + self.byte_score * len(word[end - 1].encode("utf-8")), -1
-                for begin in range(max(0, end - longest), end):
-                    score = scores.get(word[begin:end])
-                    if score is not None and best[begin] + score > top:
+                letter = word[end - 1]
+                top, start = best[end - 1] + byte_score * (1 if letter.isascii() else len(letter.encode("utf-8"))), -1
+                for begin in range(end - 1, -1, -1):
+                    score = find(word[begin:end])
+                    if score is None:
+                        break
+                    if best[begin] + score >= top:  # the longer piece wins ties
                         top, start = best[begin] + score, begin
                 best.append(top)
                 back.append(start)
@@ -69,7 +73,7 @@ class Pieces:
             yield word, out[::-1]
 
 
-def encoded(docs: DataFrame, model_file: str, most: int = 400_000) -> DataFrame:
+def encoded(docs: DataFrame, model_file: str, most: int = 300_000) -> DataFrame:
     """Add ``ids``, the pieces of ``text``, to the columns of ``docs``; a null or empty text has none.
 
     A Python worker remembers up to ``most`` words.
