@@ -103,9 +103,8 @@ class Grammar(dict):
         for clause in np.unique(np.searchsorted(ends, hits)).tolist():
             begin = ends[clause - 1] + 1 if clause else 0
             end = ends[clause] + 1 if clause < len(ends) else len(words)
-            states, total = (0, 0, 0), 0.0
             # A target may follow the insult, so the clause starts in the state of its targets.
-            states = (0, 0, int((codes[begin:end] & 7 == TARGET).any()))
+            states, total = (0, 0, int((codes[begin:end] & 7 == TARGET).any())), 0.0
             for word, code in zip(words[begin:end], codes[begin:end].tolist()):
                 states, factor = self.table[states, code & 7]
                 if factor:
