@@ -72,37 +72,48 @@ class Pieces:
                     end = begin
             yield word, out[::-1]
 
+    def text(self, ids: list[int]) -> str:
+        """The text that some pieces spell."""
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
+
 
 def encoded(docs: DataFrame, model_file: str, most: int = 300_000) -> DataFrame:
-    """Add ``ids``, the pieces of ``text``, to the columns of ``docs``; a null or empty text has none.
+    """Add ``ids``, the pieces of ``text``, and ``restored`` to the columns of ``docs``.
 
-    A Python worker remembers up to ``most`` words.
+    ``restored`` says whether decoding the ids gives the text back; it is found in the same
+    pass, so that the ids needn't travel to a second Python worker.  A null or empty text
+    has no pieces.  A Python worker remembers up to ``most`` words.
     """
     pieces = Pieces(model_file)
 
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
         for batch in texts:
-            out = []
+            out, restored = [], []
             for part in np.array_split(np.arange(len(batch)), len(batch) // 500 + 1):
-                split = [MARKED.findall(t or "") for t in batch.iloc[part]]
+                whole = [t or "" for t in batch.iloc[part]]
+                split = [MARKED.findall(t) for t in whole]
                 words = set().union(*split)
                 if len(known) + len(words) > most:
                     known.clear()
                 known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in pieces.segment(list(words.difference(known))))
-                out += [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in split]
-            yield pd.Series(out, dtype=object)
+                found = [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in split]
+                out += found
+                restored += [pieces.text(ids.tolist()) == t for ids, t in zip(found, whole)]
+            yield pd.DataFrame({"ids": pd.Series(out, dtype=object), "restored": pd.Series(restored, dtype=bool)})
 
-    encode.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return docs.withColumn("ids", F.pandas_udf(encode, "array<int>")("text"))
+    encode.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    result = F.pandas_udf(encode, "ids array<int>, restored boolean")("text")
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "restored")]
+    return docs.select(*own, result.alias("pieces of the text")).select(*own, "`pieces of the text`.*")
 
 
 def decoded(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text of ``ids``, to the columns of ``docs``; null ids give an empty text."""
-    texts = Pieces(model_file).texts
+    pieces = Pieces(model_file)
 
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(map(texts.__getitem__, x.tolist())).decode("utf-8", "replace") if x is not None else "" for x in ids], dtype=object)
+        return pd.Series([pieces.text(x.tolist()) if x is not None else "" for x in ids], dtype=object)
 
     decode.__annotations__ = {"ids": pd.Series, "return": pd.Series}
     return docs.withColumn("decoded", F.pandas_udf(decode, "string")("ids"))
@@ -114,5 +125,5 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
     The model file defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = decoded(encoded(read_table(spark, folder, "documents", "doc_id", "text"), model_file), model_file)
-    return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    docs = encoded(read_table(spark, folder, "documents", "doc_id", "text"), model_file)
+    return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "restored")
