@@ -150,7 +150,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     are each answered; pages without a host in their url form a site of their own.
     """
     read = stored(read_pages(pages), "pages")
-    joined = read.select("page_id", "url", "host", "blocks").join(template_branches(read), "host", "left")
+    # Stored, the templates have a known size: while they are small, the planner ships them and leaves the pages in place.
+    joined = read.select("page_id", "url", "host", "blocks").join(stored(template_branches(read), "templates"), "host", "left")
     template = F.coalesce("template", F.array().cast("array<string>"))
     own = lambda b: b["sure"] | ~F.exists(template, lambda t: F.startswith(F.concat(b["path"], F.lit("/")), F.concat(t, F.lit("/"))))
     return joined.select("page_id", "url", F.array_join(F.filter("blocks", own)["text"], "\n").alias("text"))
