@@ -77,7 +77,7 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encoded(docs: DataFrame, model_file: str, most: int = 300_000) -> DataFrame:
+def encoded(docs: DataFrame, model_file: str, most: int = 150_000) -> DataFrame:
     """Add ``ids``, the pieces of ``text``, and ``restored`` to the columns of ``docs``.
 
     ``restored`` says whether decoding the ids gives the text back; it is found in the same
@@ -89,8 +89,7 @@ def encoded(docs: DataFrame, model_file: str, most: int = 300_000) -> DataFrame:
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
         for batch in texts:
-            out, restored = [], []
-            for part in np.array_split(np.arange(len(batch)), len(batch) // 500 + 1):
+            for part in np.array_split(np.arange(len(batch)), len(batch) // 500 + 1):  # answered in parts, to hold less at once
                 whole = [t or "" for t in batch.iloc[part]]
                 split = [MARKED.findall(t) for t in whole]
                 words = set().union(*split)
@@ -98,9 +97,8 @@ def encoded(docs: DataFrame, model_file: str, most: int = 300_000) -> DataFrame:
                     known.clear()
                 known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in pieces.segment(list(words.difference(known))))
                 found = [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in split]
-                out += found
-                restored += [pieces.text(ids.tolist()) == t for ids, t in zip(found, whole)]
-            yield pd.DataFrame({"ids": pd.Series(out, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+                restored = [pieces.text(ids.tolist()) == t for ids, t in zip(found, whole)]
+                yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "restored": pd.Series(restored, dtype=bool)})
 
     encode.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     result = F.pandas_udf(encode, "ids array<int>, restored boolean")("text")
