@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strayline.functions import cleaning as cl
 from strayline.functions.text import hit_terms, pair_hits
 from strayline.operators.joins import bounded_collect
+from strayline.operators.words import content_words
 from strayline.plans.notices import current_notices
 from strayline.session import work_path
 from strayline.sources.tables import read_table
@@ -24,6 +25,7 @@ MAX_LEXICON_TERMS = 20_000
 REFERENCE_YEAR = 2022
 HEALTH_BASE = 7
 AFFINITY_STEP = 2
+HIGH_LABEL, LOW_LABEL = "높음", "낮음"
 
 
 def lexicon(spark: SparkSession, root: str) -> dict[str, list[tuple[int, str]]]:
@@ -127,6 +129,28 @@ def adjust_affinity(scores: DataFrame, labels: DataFrame, step: int = AFFINITY_S
                          F.coalesce(F.col("affinity") + delta, F.lit(0)).alias("adjusted_affinity"))
 
 
+def temperament_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One 'high' or 'low' label per notice that people judged so; opposite labels cancel out."""
+    judged = read_table(spark, root, "temperament_labels", ["desertion_no", "label"])
+    text = F.trim("label")
+    vote = F.when(text == HIGH_LABEL, 1).when(text == LOW_LABEL, -1).otherwise(0)
+    votes = judged.where(F.col("desertion_no").isNotNull()) \
+        .groupBy(F.col("desertion_no").cast("string").alias("desertion_no")).agg(F.sum(vote).alias("votes"))
+    return votes.where("votes <> 0").select("desertion_no", F.when(F.col("votes") > 0, "high").otherwise("low").alias("label"))
+
+
+def affinity_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Every notice's affinity, raised or lowered where people judged the animal's temperament."""
+    scores = affinity_score(spark, root).select("desertion_no", "affinity")
+    return adjust_affinity(scores, temperament_labels(spark, root))
+
+
+def remark_content_words(spark: SparkSession, root: str) -> DataFrame:
+    """Content words of every notice's remarks, by the tags of the morpheme table."""
+    notices = current_notices(spark, root).select("desertion_no", "special_mark")
+    return content_words(notices, "desertion_no", "special_mark", read_table(spark, root, "morph_tags", ["morpheme", "tag"]))
+
+
 # --------------------------------------------------------------------------- eligibility and features
 
 def eligible(notices: DataFrame) -> DataFrame:

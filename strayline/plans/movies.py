@@ -196,6 +196,30 @@ def rating_snapshot_read(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
         "movie_code", "std_date", "title", "audi_sc", "expe_sc", "neti_sc")
 
 
+def _rating(text):
+    """A rating text as a number; anything but digits with an optional fraction gives NULL."""
+    trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+    return F.when(trimmed.rlike(r"^[0-9]+(\.[0-9]+)?\z"), trimmed.try_cast("double"))
+
+
+def movie_rating_mart(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, source: str | None = None,
+                      target: str | None = None) -> DataFrame:
+    """Every movie's ratings of one harvest day as numbers, beside its chart run; replaces the mart table.
+
+    Ratings come from the documents stored under ``source``; without one they are
+    harvested first.  Movies without ratings or chart days stay, with NULLs.
+    """
+    ratings = rating_snapshot_read(spark, root, as_of, source).select(
+        "movie_code", _rating(F.col("audi_sc")).alias("audience_rating"),
+        _rating(F.col("expe_sc")).alias("critic_rating"), _rating(F.col("neti_sc")).alias("user_rating"))
+    runs = movie_chart_runs(spark, root).select("movie_code", "chart_days", "best_rank", "audience")
+    mart = _movies(spark, root).select("movie_code", "movie_name") \
+        .join(ratings, "movie_code", "left").join(runs, "movie_code", "left")
+    target = target or work_path(spark, "rating_mart")
+    mart.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def movie_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     """Movie page fetches that failed (bad status or no html), for a later retry."""
     pages = _web_pages(spark, root, ["page_id", "movie_code", "url", "http_status", "html"])
