@@ -2,7 +2,7 @@
 
 The pieces are those of a SentencePiece model file; their log-probabilities follow
 Zipf's law over the file's ranks.  A word is marked by the space before it.  The
-distinct words of a batch are sorted, which is a depth-first walk of their trie: the
+distinct words of many texts are sorted, which is a depth-first walk of their trie: the
 best scores of all positions that a word shares with the one before it are kept, and
 only the rest is searched.  What no piece covers is spelled in bytes, so decoding gives
 back every text exactly.
@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,7 @@ class Pieces:
         self.endings = {piece[k:]: -np.inf for piece in self.ids for k in range(len(piece))} | self.scores
         self.byte_score = -2 * float(np.log(model.get_piece_size()))
 
-    def segment(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """The best pieces of each of some distinct words, in sorted order."""
         best, back, last = [0.0], [0], ""
         find, byte_score = self.endings.get, self.byte_score
@@ -77,27 +78,37 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encoded(docs: DataFrame, model_file: str, most: int = 150_000) -> DataFrame:
+def parts_of(texts: pd.Series, letters: int) -> Iterator[pd.Series]:
+    """Runs of consecutive texts, cut at every ``letters`` characters, so that a part's distinct words fit in memory."""
+    return (part for _, part in texts.groupby(texts.str.len().cumsum() // letters))
+
+
+def encoded(docs: DataFrame, model_file: str, letters: int = 20_000_000) -> DataFrame:
     """Add ``ids``, the pieces of ``text``, and ``restored`` to the columns of ``docs``.
 
     ``restored`` says whether decoding the ids gives the text back; it is found in the same
     pass, so that the ids needn't travel to a second Python worker.  A null or empty text
-    has no pieces.  A Python worker remembers up to ``most`` words.
+    has no pieces.  A Python worker searches the words of about ``letters`` characters of text
+    in one walk.
     """
     pieces = Pieces(model_file)
 
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, bytes] = {}
         for batch in texts:
-            for part in np.array_split(np.arange(len(batch)), len(batch) // 500 + 1):  # answered in parts, to hold less at once
-                whole = [t or "" for t in batch.iloc[part]]
-                split = [MARKED.findall(t) for t in whole]
-                words = set().union(*split)
-                if len(known) + len(words) > most:
-                    known.clear()
-                known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in pieces.segment(list(words.difference(known))))
-                found = [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in split]
-                restored = [pieces.text(ids.tolist()) == t for ids, t in zip(found, whole)]
+            for part in parts_of(batch.fillna(""), letters):
+                words = set()
+                for text in part:
+                    words.update(MARKED.findall(text))
+                known, changed = {}, set()
+                for word, ids in pieces.segment(words):
+                    known[word] = array("i", ids).tobytes()
+                    if pieces.text(ids) != word:
+                        changed.add(word)
+                found, restored = [], []
+                for text in part:  # split again, as the words of all texts are too many to hold
+                    split = MARKED.findall(text)
+                    found.append(np.frombuffer(b"".join(map(known.__getitem__, split)), np.int32))
+                    restored.append("".join(split) == text and changed.isdisjoint(split))
                 yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "restored": pd.Series(restored, dtype=bool)})
 
     encode.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
