@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strayline.operators import kmeans
 from strayline.operators.blocks import DEFAULT_BLOCK_ROWS, block_count, block_pairs
 from strayline.operators.joins import bounded_collect
-from strayline.operators.similarity import cosine_top_k_approx, cosine_top_k_exact
+from strayline.operators.similarity import cosine_matches, cosine_top_k_approx, cosine_top_k_exact
 from strayline.plans.features import build_features
 from strayline.plans.notices import current_notices
 from strayline.session import work_path
@@ -240,16 +240,51 @@ def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
     return silhouette_of(labelled).select("desertion_no", "cluster", "silhouette")
 
 
-def build_recommender(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Build and store bounds, centres, neighbour index and features; serve from the stored parts."""
-    folder = folder or work_path(spark, "recommender")
-    training = stored_training(spark, root, f"{folder}/features")
+def store_model(spark: SparkSession, training: DataFrame, folder: str) -> None:
+    """Fit on stored training rows and store bounds, scaled vectors, centres and labels in ``folder``."""
     bounds_of(training).write.mode("overwrite").parquet(f"{folder}/bounds")
     bounds = collect_bounds(spark.read.parquet(f"{folder}/bounds"))
     vectors = training.select("desertion_no", scaled_vector(bounds).alias("vec"))
     labelled, centres = fit_clusters(spark, vectors, folder=f"{folder}/vectors")
     centres_frame(spark, centres).write.mode("overwrite").parquet(f"{folder}/centres")
     labelled.select("desertion_no", "cluster").write.mode("overwrite").parquet(f"{folder}/labels")
+
+
+def match_animals(spark: SparkSession, animals: DataFrame, folder: str, k: int = K_NEIGHBORS) -> DataFrame:
+    """Place animals with known features in a stored model, without fitting anything.
+
+    ``vec`` is scaled with the stored bounds and may leave the unit range; ``cluster`` is
+    the nearest stored one; ``neighbors`` are the ``k`` most similar stored animals.
+    """
+    bounds = collect_bounds(spark.read.parquet(f"{folder}/bounds"))
+    centres = {r["cluster"]: r["centroid"]
+               for r in bounded_collect(spark.read.parquet(f"{folder}/centres"), K_CLUSTERS, "cluster centres")}
+    vectors = animals.select("desertion_no", scaled_vector(bounds).alias("vec"))
+    edges = cosine_matches(vectors, spark.read.parquet(f"{folder}/vectors"), "desertion_no", "vec", k)
+    lists = neighbor_lists_of(edges.withColumnRenamed("neighbor_id", "neighbor_no"))
+    return kmeans.assign(vectors, centres).join(lists, "desertion_no", "left") \
+        .select("desertion_no", "vec", "cluster", "centroid", "neighbors")
+
+
+def new_animal_matches(spark: SparkSession, root: str, trained_to: str = "20220930",
+                       folder: str | None = None) -> DataFrame:
+    """Clusters and similar animals of those noticed after ``trained_to``, from a model of the others.
+
+    The model is fitted on the animals noticed up to that day (or on no known day) and
+    stored in ``folder``; newcomers are answered from the stored parts alone.
+    """
+    folder = folder or work_path(spark, "dated_recommender")
+    animals = stored_training(spark, root, f"{folder}/animals")
+    late = current_notices(spark, root).where(F.col("notice_dt").cast("string") > trained_to).select("desertion_no")
+    animals.join(late, "desertion_no", "left_anti").write.mode("overwrite").parquet(f"{folder}/features")
+    store_model(spark, spark.read.parquet(f"{folder}/features"), folder)
+    return match_animals(spark, animals.join(late, "desertion_no", "left_semi"), folder)
+
+
+def build_recommender(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Build and store bounds, centres, neighbour index and features; serve from the stored parts."""
+    folder = folder or work_path(spark, "recommender")
+    store_model(spark, stored_training(spark, root, f"{folder}/features"), folder)
     edges = cosine_top_k_exact(spark, spark.read.parquet(f"{folder}/vectors"), "desertion_no", "vec",
                                f"{folder}/unit_vectors", K_NEIGHBORS)
     neighbor_lists_of(edges.withColumnRenamed("neighbor_id", "neighbor_no")) \
