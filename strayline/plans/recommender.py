@@ -122,14 +122,19 @@ def neighbor_lists_of(edges: DataFrame) -> DataFrame:
     return grouped.select("desertion_no", F.transform("l", lambda x: x["neighbor_no"]).alias("neighbors"))
 
 
-def neighbor_lists(spark: SparkSession, root: str) -> DataFrame:
-    """The stored form of the neighbour index: one ordered list per training animal."""
-    return neighbor_lists_of(similar_animals(spark, root))
+def neighbor_lists(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """The stored form of the neighbour index: one ordered list per training animal.
+
+    ``model`` is the folder of a built recommender; without one the index is built anew.
+    """
+    return spark.read.parquet(f"{model}/neighbours") if model else neighbor_lists_of(similar_animals(spark, root))
 
 
-def similar_animal_rows(spark: SparkSession, root: str) -> DataFrame:
+def similar_animal_rows(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Full notice rows of the stored similar animals of every animal someone asked to adopt."""
-    edges = similar_animals(spark, root)
+    lists = neighbor_lists(spark, root, model)
+    edges = lists.select("desertion_no", F.posexplode("neighbors").alias("place", "neighbor_no")) \
+        .select("desertion_no", (F.col("place") + 1).alias("rank"), "neighbor_no")
     seeds = read_table(spark, root, "adoption_inquiries", ["desertion_no"]) \
         .where(F.col("desertion_no").isNotNull()) \
         .select(F.col("desertion_no").cast("string").alias("seed_no")).distinct()
@@ -176,9 +181,9 @@ def animal_clusters(spark: SparkSession, root: str, k: int = K_CLUSTERS, max_ite
     return labelled_vectors(spark, root, k, max_iter, seed, target).select("desertion_no", "cluster", "centroid")
 
 
-def cluster_sample(spark: SparkSession, root: str, n: int = 5, seed: str = "1") -> DataFrame:
+def cluster_sample(spark: SparkSession, root: str, n: int = 5, seed: str = "1", model: str | None = None) -> DataFrame:
     """A repeatable random pick of ``n`` animals per cluster (MD5 order of seed, cluster and id)."""
-    labelled = animal_clusters(spark, root)
+    labelled = spark.read.parquet(f"{model}/labels") if model else animal_clusters(spark, root)
     key = F.md5(F.concat_ws("|", F.lit(seed), F.col("cluster").cast("string"), F.col("desertion_no")))
     w = Window.partitionBy("cluster").orderBy(key, F.col("desertion_no"))
     picked = labelled.withColumn("pick", F.row_number().over(w)).where(F.col("pick") <= n)
@@ -234,9 +239,12 @@ def silhouette_of(labelled: DataFrame, block_rows: int = 1024) -> DataFrame:
     return labelled.join(scored, "vec").drop("vec")
 
 
-def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
+def cluster_silhouette(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Silhouette of every training animal in its cluster; the overall score is their mean."""
-    labelled = labelled_vectors(spark, root).select("desertion_no", "cluster", "vec")
+    if model:
+        labelled = spark.read.parquet(f"{model}/labels").join(spark.read.parquet(f"{model}/vectors"), "desertion_no")
+    else:
+        labelled = labelled_vectors(spark, root).select("desertion_no", "cluster", "vec")
     return silhouette_of(labelled).select("desertion_no", "cluster", "silhouette")
 
 
@@ -250,6 +258,11 @@ def store_model(spark: SparkSession, training: DataFrame, folder: str) -> None:
     labelled.select("desertion_no", "cluster").write.mode("overwrite").parquet(f"{folder}/labels")
 
 
+def stored_centres(spark: SparkSession, folder: str) -> dict[int, list[float]]:
+    rows = bounded_collect(spark.read.parquet(f"{folder}/centres"), K_CLUSTERS, "cluster centres")
+    return {r["cluster"]: r["centroid"] for r in rows}
+
+
 def match_animals(spark: SparkSession, animals: DataFrame, folder: str, k: int = K_NEIGHBORS) -> DataFrame:
     """Place animals with known features in a stored model, without fitting anything.
 
@@ -257,12 +270,10 @@ def match_animals(spark: SparkSession, animals: DataFrame, folder: str, k: int =
     the nearest stored one; ``neighbors`` are the ``k`` most similar stored animals.
     """
     bounds = collect_bounds(spark.read.parquet(f"{folder}/bounds"))
-    centres = {r["cluster"]: r["centroid"]
-               for r in bounded_collect(spark.read.parquet(f"{folder}/centres"), K_CLUSTERS, "cluster centres")}
     vectors = animals.select("desertion_no", scaled_vector(bounds).alias("vec"))
     edges = cosine_matches(vectors, spark.read.parquet(f"{folder}/vectors"), "desertion_no", "vec", k)
     lists = neighbor_lists_of(edges.withColumnRenamed("neighbor_id", "neighbor_no"))
-    return kmeans.assign(vectors, centres).join(lists, "desertion_no", "left") \
+    return kmeans.assign(vectors, stored_centres(spark, folder)).join(lists, "desertion_no", "left") \
         .select("desertion_no", "vec", "cluster", "centroid", "neighbors")
 
 
@@ -323,10 +334,14 @@ def survey_profiles(spark: SparkSession, root: str) -> DataFrame:
     return _surveys(spark, root).select("sv_id", "user_id", *survey_profile_columns(bounds))
 
 
-def survey_recommendations(spark: SparkSession, root: str) -> DataFrame:
+def survey_recommendations(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Every training animal of the cluster nearest to each survey's scaled preference vector."""
-    vectors, bounds = _scaled(spark, root)
-    labelled, centres = fit_clusters(spark, vectors)
+    if model:
+        bounds, centres = collect_bounds(spark.read.parquet(f"{model}/bounds")), stored_centres(spark, model)
+        labelled = spark.read.parquet(f"{model}/labels")
+    else:
+        vectors, bounds = _scaled(spark, root)
+        labelled, centres = fit_clusters(spark, vectors)
     profiles = _surveys(spark, root).select("sv_id", *survey_profile_columns(bounds))
     scaled = profiles.select("sv_id", scaled_vector(bounds, {f: F.col(f) for f in FEATURES}).alias("vec"))
     nearest = scaled.select("sv_id", kmeans.nearest_centre(F.col("vec"), centres).cast("int").alias("cluster"))
