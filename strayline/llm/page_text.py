@@ -4,6 +4,7 @@ The pages of a host are merged into one tree: elements with the same way of tags
 classes from the root are one node.  A node matters if its layout (the elements in it)
 or its content differs from page to page; the entropy of both over the host's pages
 measures this.  Branches that hardly vary are the site's template and are removed.
+Copies and near copies of a page count once, as they would make any article look like template.
 Names speak too, which is all there is for a host with a single page: ``nav``,
 ``footer``, class ``ad`` and the like never hold the article; ``article`` and ``main`` do.
 """
@@ -13,7 +14,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +38,7 @@ NOISE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "bann
                "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                "subscribe", "toolbar", "widget"}
 MAIN_TAGS = {"article", "main"}
+MIXERS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 
 
 class Element:
@@ -104,8 +108,19 @@ class PageReader(HTMLParser):
         self.words.append(data)
 
 
+def sketch(texts: list[str]) -> int:
+    """A number that copies of a text share, and most near copies: from its least hashes of three words in a row."""
+    words = " ".join(texts).encode("utf-8", "surrogatepass").split()
+    codes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    if len(codes) > 2:
+        codes = (codes[:-2] * MIXERS[0] + codes[1:-1]) * MIXERS[1] + codes[2:]
+        codes = codes ^ codes >> np.uint64(32)
+        codes = (codes * MIXERS).min(axis=1)
+    return xxhash.xxh3_64_intdigest(codes.tobytes()) - 2 ** 63
+
+
 def read_pages(pages: DataFrame) -> DataFrame:
-    """Blocks and style nodes of every page of ``pages`` (page_id, url, html)."""
+    """Blocks, style nodes, sketch and hash of every page of ``pages`` (page_id, url, html)."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,12 +132,15 @@ def read_pages(pages: DataFrame) -> DataFrame:
                 host = re.match(r"[a-z][a-z0-9+.-]*://([^/?#]*)", url or "", re.IGNORECASE)
                 main = any(b[3] and not b[2] for b in reader.blocks)
                 blocks = [{"text": t, "path": p, "sure": m} for t, p, noise, m in reader.blocks if not noise and m >= main]
-                rows.append((page_id, url, host[1].lower() if host else "", blocks, [dict(zip(("path", "layout", "content"), n)) for n in reader.nodes]))
-            yield pd.DataFrame(rows, columns=["page_id", "url", "host", "blocks", "nodes"])
+                digest = xxhash.xxh3_64_intdigest((html or "").encode("utf-8", "surrogatepass")) - 2 ** 63
+                rows.append((page_id, url, host[1].lower() if host else "", blocks, [dict(zip(("path", "layout", "content"), n)) for n in reader.nodes],
+                             sketch([b["text"] for b in blocks]), digest))
+            yield pd.DataFrame(rows, columns=["page_id", "url", "host", "blocks", "nodes", "sketch", "digest"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return (pages.select(F.col("page_id").cast("string"), "url", "html").mapInPandas(
-        read, "page_id string, url string, host string, blocks array<struct<text:string,path:string,sure:boolean>>, nodes array<struct<path:string,layout:long,content:long>>")
+        read, "page_id string, url string, host string, blocks array<struct<text:string,path:string,sure:boolean>>, "
+        "nodes array<struct<path:string,layout:long,content:long>>, sketch long, digest long")
         .withColumn("page_id", F.col("page_id").cast(kind)))
 
 
@@ -132,8 +150,10 @@ def template_branches(read: DataFrame, least: float = 0.3, doubt: int = 10) -> D
     Importance is the larger of the entropies of a node's layouts and contents over its
     occurrences, from 0 (always the same) to 1 (never twice the same).  ``doubt``
     occurrences that never repeat are added, so rare elements are not taken for template.
+    Of the pages of a host with the same sketch, one counts.
     """
-    nodes = read.select("host", F.explode("nodes").alias("n")).select("host", "n.path", F.explode(F.array(
+    distinct = read.groupBy("host", "sketch").agg(F.min_by("nodes", "digest").alias("nodes"))
+    nodes = distinct.select("host", F.explode("nodes").alias("n")).select("host", "n.path", F.explode(F.array(
         F.struct(F.lit("layout").alias("kind"), F.col("n.layout").alias("value")), F.struct(F.lit("content").alias("kind"), F.col("n.content").alias("value")))).alias("v"))
     counts = nodes.groupBy("host", "path", "v.kind", "v.value").agg(F.count("*").cast("double").alias("n"))
     total = F.sum("n") + doubt
