@@ -46,8 +46,8 @@ class Element:
 
     __slots__ = ("tag", "path", "noise", "main", "inside", "text")
 
-    def __init__(self, tag: str, path: str, noise: bool, main: bool):
-        self.tag, self.path, self.noise, self.main = tag, path, noise, main
+    def __init__(self, tag: str, path: str, noise: bool, main: int):
+        self.tag, self.path, self.noise, self.main = tag, path, noise, main  # main: length of the way to the article around it, or 0
         self.inside, self.text = [], xxhash.xxh3_64()
 
 
@@ -56,7 +56,7 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", False, False)]
+        self.open = [Element("", "", False, 0)]
         self.words, self.blocks, self.nodes = [], [], []
 
     def end_block(self) -> None:
@@ -95,7 +95,8 @@ class PageReader(HTMLParser):
         noise = up.noise or tag in NOISE_TAGS or "hidden" in marks or not NOISE_NAMES.isdisjoint(names) or tag == "header" and not up.main
         style = tag + "".join("." + c for c in sorted((marks.get("class") or "").split()))
         up.inside.append(style)
-        self.open.append(Element(tag, f"{up.path}/{style}", noise and tag not in ("html", "body"), up.main or tag in MAIN_TAGS))
+        path = f"{up.path}/{style}"
+        self.open.append(Element(tag, path, noise and tag not in ("html", "body"), len(path) if tag in MAIN_TAGS else up.main))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
@@ -131,7 +132,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
                 reader.close()
                 host = re.match(r"[a-z][a-z0-9+.-]*://([^/?#]*)", url or "", re.IGNORECASE)
                 main = any(b[3] and not b[2] for b in reader.blocks)
-                blocks = [{"text": t, "path": p, "sure": m} for t, p, noise, m in reader.blocks if not noise and m >= main]
+                blocks = [{"text": t, "path": p, "sure": m} for t, p, noise, m in reader.blocks if not noise and (m or not main)]
                 digest = xxhash.xxh3_64_intdigest((html or "").encode("utf-8", "surrogatepass")) - 2 ** 63
                 rows.append((page_id, url, host[1].lower() if host else "", blocks, [dict(zip(("path", "layout", "content"), n)) for n in reader.nodes],
                              sketch([b["text"] for b in blocks]), digest))
@@ -139,7 +140,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return (pages.select(F.col("page_id").cast("string"), "url", "html").mapInPandas(
-        read, "page_id string, url string, host string, blocks array<struct<text:string,path:string,sure:boolean>>, "
+        read, "page_id string, url string, host string, blocks array<struct<text:string,path:string,sure:int>>, "
         "nodes array<struct<path:string,layout:long,content:long>>, sketch long, digest long")
         .withColumn("page_id", F.col("page_id").cast(kind)))
 
@@ -166,15 +167,18 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text.
 
     White space inside a block becomes one space, blocks are joined by a line break.  A
-    null or empty page, or one of template only, gets an empty text.  Repeated pages
-    are each answered; pages without a host in their url form a site of their own.
+    null or empty page, or one of template only, gets an empty text.  Inside an article
+    template goes too, but never the article as a whole.  Repeated pages are each
+    answered; pages without a host in their url form a site of their own.
     """
     read = stored(read_pages(pages), "pages")
     # Stored, the templates have a known size: while they are small, the planner ships them and leaves the pages in place.
     joined = read.select("page_id", "url", "host", "blocks").join(stored(template_branches(read), "templates"), "host", "left")
     template = F.coalesce("template", F.array().cast("array<string>"))
-    own = lambda b: b["sure"] | ~F.exists(template, lambda t: F.startswith(F.concat(b["path"], F.lit("/")), F.concat(t, F.lit("/"))))
-    return joined.select("page_id", "url", F.array_join(F.filter("blocks", own)["text"], "\n").alias("text"))
+    own = lambda b: ~F.exists(template, lambda t: (F.length(t) > b["sure"]) & F.startswith(F.concat(b["path"], F.lit("/")), F.concat(t, F.lit("/"))))
+    kept = joined.select("page_id", "url", "blocks", F.filter("blocks", own).alias("own"))
+    whole = (F.size("own") == 0) & F.exists("blocks", lambda b: b["sure"] > 0)
+    return kept.select("page_id", "url", F.array_join(F.when(whole, F.col("blocks")).otherwise(F.col("own"))["text"], "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
