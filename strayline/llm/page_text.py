@@ -6,11 +6,14 @@ or its content differs from page to page; the entropy of both over the host's pa
 measures this.  Branches that hardly vary are the site's template and are removed.
 Copies and near copies of a page count once, as they would make any article look like template.
 Names speak too, which is all there is for a host with a single page: ``nav``,
-``footer``, class ``ad`` and the like never hold the article; ``article`` and ``main`` do.
+``footer``, class ``ad`` and the like are not the article; ``article`` and ``main`` are.
+A name that only hints at template (``search-results``) counts once the tree confirms it,
+and no name removes an element around the article or most of the text.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -31,24 +34,47 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}, "body": {"head"}}
 CLOSE_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5",
            "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
-NOISE_TAGS = {"aside", "button", "dialog", "footer", "form", "iframe", "menu", "nav", "noscript", "object", "script", "select", "style", "svg",
-              "template", "textarea", "title"}
+# Elements without readable text, those beside an article, and those that sites also put around one.
+UNSEEN_TAGS = {"button", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"}
+BESIDE_TAGS = {"aside", "footer", "menu", "nav"}
+FRAME_TAGS = {"dialog", "form"}
 NOISE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
                "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                "subscribe", "toolbar", "widget"}
+# Text by others than the author: it varies as much as the article, so the style tree cannot judge it.
+FOREIGN_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "comment", "comments", "disqus", "promo", "replies", "sponsor", "sponsored"}
 MAIN_TAGS = {"article", "main"}
+# What speaks against an element, from weak to strong; the style tree decides on the first two.
+HINTED, NAMED, FRAME, FOREIGN, BESIDE, UNSEEN = range(1, 7)
 MIXERS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 
 
+def name_doubt(classes: str, other: str) -> int:
+    """How much the names of an element, its classes and its id and role, speak against it."""
+    doubt = 0
+    for k, name in enumerate([*classes.split(), None, *other.split()]):
+        parts = re.findall("[a-z]+", (name or "").lower())
+        known = [p in NOISE_NAMES for p in parts]
+        if any(known):
+            # A class "comments-area" holds comments; an id "comments-on-style" can be a heading's.
+            foreign = parts[0] in FOREIGN_NAMES and k < len(classes.split()) or all(known) and not FOREIGN_NAMES.isdisjoint(parts)
+            doubt = max(doubt, FOREIGN if foreign else NAMED if all(known) else HINTED)
+    return doubt
+
+
 class Element:
-    """An open element of a page: its way from the root, and what it holds so far."""
+    """An element of a page: its way from the root, and what it holds."""
 
-    __slots__ = ("tag", "path", "noise", "main", "inside", "text")
+    __slots__ = ("tag", "path", "up", "doubt", "worst", "main", "safe", "noise", "inside", "text", "sizes")
 
-    def __init__(self, tag: str, path: str, noise: bool, main: int):
-        self.tag, self.path, self.noise, self.main = tag, path, noise, main  # main: length of the way to the article around it, or 0
+    def __init__(self, tag: str, path: str, up: Element | None, doubt: int):
+        self.tag, self.path, self.up, self.doubt = tag, path, up, doubt
+        self.worst = max(doubt, up.worst if up else 0)
+        self.main = tag if tag == "article" or tag == "main" and up.main != "article" else up.main if up else ""
+        self.safe, self.noise = 0, False  # safe: length of the way to the innermost element around it that must stay
         self.inside, self.text = [], xxhash.xxh3_64()
+        self.sizes = {"": 0, "main": 0, "article": 0}  # characters anywhere, in main elements, in articles
 
 
 class PageReader(HTMLParser):
@@ -56,28 +82,39 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", False, 0)]
-        self.words, self.blocks, self.nodes = [], [], []
+        self.open = [Element("", "", None, 0)]
+        self.words, self.blocks, self.nodes, self.elements = [], [], [], []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
             at = self.open[-1]
-            self.blocks.append((text, at.path, at.noise, at.main))
+            self.blocks.append((text, at))
             for element in self.open:
                 element.text.update(text.encode("utf-8", "surrogatepass"))
+                if at.worst < BESIDE or at.main and at.worst < UNSEEN:
+                    element.sizes[at.main] += len(text)
 
     def close(self) -> None:
         super().close()
         self.leave(1)
+        tags = {e.tag for e in self.elements}
+        where = "article" if "article" in tags else "main" if "main" in tags else ""
+        whole = self.open[0].sizes[where]
+        for e in self.elements:
+            # An element with most of the article's text, or the page's without an article, stays whatever its name.
+            stays = 2 * e.sizes[where] > whole and (e.doubt <= FRAME or not e.up.main)
+            e.noise = e.up.noise or e.doubt >= FRAME and not stays
+            e.safe = len(e.path) if e.tag in MAIN_TAGS or e.doubt and stays else e.up.safe
+            e.doubt = 0 if stays else e.doubt
 
     def leave(self, depth: int) -> None:
         self.end_block()
         while len(self.open) > depth:
             done = self.open.pop()
             layout = xxhash.xxh3_64_intdigest(" ".join(done.inside).encode())
-            self.nodes.append((done.path, layout - 2 ** 63, done.text.intdigest() - 2 ** 63))
+            self.nodes.append((done, layout - 2 ** 63, done.text.intdigest() - 2 ** 63))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE or tag in VOID:
@@ -91,12 +128,21 @@ class PageReader(HTMLParser):
         self.end_block()
         up = self.open[-1]
         marks = dict(attrs)
-        names = re.findall(r"[a-z]+", " ".join(str(marks.get(k) or "") for k in ("class", "id", "role")).lower())
-        noise = up.noise or tag in NOISE_TAGS or "hidden" in marks or not NOISE_NAMES.isdisjoint(names) or tag == "header" and not up.main
-        style = tag + "".join("." + c for c in sorted((marks.get("class") or "").split()))
+        classes, other = marks.get("class") or "", f"{marks.get('id') or ''} {marks.get('role') or ''}"
+        style = tag + "".join("." + c for c in sorted(classes.split()))
+        doubt = 0
+        if tag in UNSEEN_TAGS:
+            doubt = UNSEEN
+        elif tag in BESIDE_TAGS:
+            doubt = BESIDE
+        elif tag not in ("html", "body"):
+            framed = tag in FRAME_TAGS or "hidden" in marks or tag == "header" and not up.main
+            doubt = max(FRAME * framed, name_doubt(classes, other) if classes or other != " " else 0)
+            if doubt in (HINTED, NAMED):  # a branch of its own for the tree to judge
+                style += "".join("#" + re.sub("[0-9]+", "", name) for name in other.split())
         up.inside.append(style)
-        path = f"{up.path}/{style}"
-        self.open.append(Element(tag, path, noise and tag not in ("html", "body"), len(path) if tag in MAIN_TAGS else up.main))
+        self.open.append(Element(tag, f"{up.path}/{style}", up, doubt))
+        self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
@@ -131,36 +177,42 @@ def read_pages(pages: DataFrame) -> DataFrame:
                 reader.feed(html or "")
                 reader.close()
                 host = re.match(r"[a-z][a-z0-9+.-]*://([^/?#]*)", url or "", re.IGNORECASE)
-                main = any(b[3] and not b[2] for b in reader.blocks)
-                blocks = [{"text": t, "path": p, "sure": m} for t, p, noise, m in reader.blocks if not noise and (m or not main)]
+                main = any(e.main and not e.noise for _, e in reader.blocks)
+                blocks = [{"text": t, "path": e.path, "safe": e.safe} for t, e in reader.blocks if not e.noise and (e.main or not main)]
+                nodes = [{"path": e.path, "doubt": e.doubt, "layout": a, "content": b} for e, a, b in reader.nodes if not e.noise]
                 digest = xxhash.xxh3_64_intdigest((html or "").encode("utf-8", "surrogatepass")) - 2 ** 63
-                rows.append((page_id, url, host[1].lower() if host else "", blocks, [dict(zip(("path", "layout", "content"), n)) for n in reader.nodes],
+                rows.append((page_id, url, host[1].lower() if host else "", blocks, nodes,
                              sketch([b["text"] for b in blocks]), digest))
             yield pd.DataFrame(rows, columns=["page_id", "url", "host", "blocks", "nodes", "sketch", "digest"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return (pages.select(F.col("page_id").cast("string"), "url", "html").mapInPandas(
-        read, "page_id string, url string, host string, blocks array<struct<text:string,path:string,sure:int>>, "
-        "nodes array<struct<path:string,layout:long,content:long>>, sketch long, digest long")
+        read, "page_id string, url string, host string, blocks array<struct<text:string,path:string,safe:int>>, "
+        "nodes array<struct<path:string,doubt:int,layout:long,content:long>>, sketch long, digest long")
         .withColumn("page_id", F.col("page_id").cast(kind)))
 
 
-def template_branches(read: DataFrame, least: float = 0.3, doubt: int = 10) -> DataFrame:
+def template_branches(read: DataFrame, least: float = 0.3, least_named: float = 0.5, doubt: int = 10) -> DataFrame:
     """The branches of each host whose importance is below ``least`` (host, template: array of paths).
 
     Importance is the larger of the entropies of a node's layouts and contents over its
     occurrences, from 0 (always the same) to 1 (never twice the same).  ``doubt``
     occurrences that never repeat are added, so rare elements are not taken for template.
+    A branch whose name speaks of template needs ``least_named``; if all of the name does,
+    the added occurrences are alike, and if a part does, there is only one.
     Of the pages of a host with the same sketch, one counts.
     """
     distinct = read.groupBy("host", "sketch").agg(F.min_by("nodes", "digest").alias("nodes"))
-    nodes = distinct.select("host", F.explode("nodes").alias("n")).select("host", "n.path", F.explode(F.array(
+    nodes = distinct.select("host", F.explode("nodes").alias("n")).select("host", "n.path", "n.doubt", F.explode(F.array(
         F.struct(F.lit("layout").alias("kind"), F.col("n.layout").alias("value")), F.struct(F.lit("content").alias("kind"), F.col("n.content").alias("value")))).alias("v"))
-    counts = nodes.groupBy("host", "path", "v.kind", "v.value").agg(F.count("*").cast("double").alias("n"))
-    total = F.sum("n") + doubt
-    entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
-    importance = counts.groupBy("host", "path", "kind").agg(entropy.alias("entropy")).groupBy("host", "path").agg(F.max("entropy").alias("importance"))
-    return importance.where(F.col("importance") < least).groupBy("host").agg(F.collect_list("path").alias("template"))
+    counts = nodes.groupBy("host", "path", "v.kind", "v.value").agg(F.count("*").cast("double").alias("n"), F.max("doubt").alias("doubt"))
+    name = F.max("doubt")
+    total = F.sum("n") + F.when(name == HINTED, 1).otherwise(doubt)
+    alike = F.when(name == NAMED, doubt * math.log(doubt)).otherwise(0.0)
+    entropy = (F.log(total) - (F.sum(F.col("n") * F.log("n")) + alike) / total) / F.log(total)
+    importance = (counts.groupBy("host", "path", "kind").agg(entropy.alias("entropy"), name.alias("doubt"))
+                  .groupBy("host", "path").agg(F.max("entropy").alias("importance"), name.alias("doubt")))
+    return importance.where(F.col("importance") < F.when(F.col("doubt") > 0, least_named).otherwise(least)).groupBy("host").agg(F.collect_list("path").alias("template"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -175,9 +227,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     # Stored, the templates have a known size: while they are small, the planner ships them and leaves the pages in place.
     joined = read.select("page_id", "url", "host", "blocks").join(stored(template_branches(read), "templates"), "host", "left")
     template = F.coalesce("template", F.array().cast("array<string>"))
-    own = lambda b: ~F.exists(template, lambda t: (F.length(t) > b["sure"]) & F.startswith(F.concat(b["path"], F.lit("/")), F.concat(t, F.lit("/"))))
+    own = lambda b: ~F.exists(template, lambda t: (F.length(t) > b["safe"]) & F.startswith(F.concat(b["path"], F.lit("/")), F.concat(t, F.lit("/"))))
     kept = joined.select("page_id", "url", "blocks", F.filter("blocks", own).alias("own"))
-    whole = (F.size("own") == 0) & F.exists("blocks", lambda b: b["sure"] > 0)
+    whole = (F.size("own") == 0) & F.exists("blocks", lambda b: b["safe"] > 0)
     return kept.select("page_id", "url", F.array_join(F.when(whole, F.col("blocks")).otherwise(F.col("own"))["text"], "\n").alias("text"))
 
 
