@@ -24,7 +24,9 @@ ASSIGN = """(?i:(password|passwd|secret|token|api_?key))["']?\\x20*[:=]\\x20*["'
 ACCESS, HEX = "AKIA[A-Z0-9]+", "[0-9a-f]+"
 KINDS = ("assign", "access", "hex", "random")
 # Long tokens of key-like characters with a letter among them, not glued to other word characters.
-TOKEN = "(?<![\\p{L}\\p{N}+/_=-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}(?![\\p{L}\\p{N}+/_=-])"
+# An equals sign is padding if nothing follows it; else it parts a name from its value, and each is a token.
+TOKEN = ("(?<![\\p{L}\\p{N}+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
+         "(?:={1,2}(?![\\p{L}\\p{N}+/_=-])|(?![\\p{L}\\p{N}+/_-]))")
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 # Encodings by what a token consists of, the narrowest first.
 ENCODINGS = (("^[0-9a-f]+$", DIGITS + "abcdef"), ("^[0-9A-F]+$", DIGITS + "ABCDEF"), ("^[A-Z2-7]+$", UPPER + "234567"),
