@@ -24,12 +24,14 @@ SUM_TYPE = "decimal(38,18)"
 
 
 def nearest_centre(vec: Column, centres: dict[int, list[float]]) -> Column:
-    """Cluster id of the nearest centre (squared Euclidean distance), ties to the lower id.
+    """Cluster id of the nearest centre (squared Euclidean distance), ties to the lower id; NULL without centres.
 
     A vectorised pandas UDF: each Arrow batch of points meets the (at most
     ``k``) centres in one numpy distance matrix.  The centres travel inside the
     UDF, so nothing is recompiled between iterations.
     """
+    if not centres:
+        return F.lit(None).cast("int")
     ids = np.array(sorted(centres), dtype=np.int64)
     coords = np.array([centres[i] for i in ids], dtype=float)
 
@@ -44,24 +46,6 @@ def nearest_centre(vec: Column, centres: dict[int, list[float]]) -> Column:
     return nearest(vec)
 
 
-def nearest_centres(vec: Column, centres: dict[int, list[float]], n: int) -> Column:
-    """Ids of the ``n`` nearest centres, nearest first (ties to the lower id)."""
-    ids = np.array(sorted(centres), dtype=np.int64)
-    coords = np.array([centres[i] for i in ids], dtype=float)
-    take = min(n, len(ids))
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest(v: pd.Series) -> pd.Series:
-        if len(v) == 0:
-            return pd.Series([], dtype=object)
-        pts = np.stack(v.to_numpy()).astype(float)
-        d = ((pts[:, None, :] - coords[None, :, :]) ** 2).sum(axis=2)
-        order = np.argsort(d, axis=1, kind="stable")[:, :take]
-        return pd.Series([ids[row].astype("int32").tolist() for row in order], dtype=object)
-
-    return nearest(vec)
-
-
 def nearest_distance(vec: Column, centres: list[list[float]]) -> Column:
     """Squared Euclidean distance to the nearest of ``centres``."""
     coords = np.array(centres, dtype=float)
@@ -118,7 +102,7 @@ def initial_centres(points: DataFrame, k: int, seed: str, dim: int, rounds: int
             .orderBy(F.col("s").desc(), F.to_json(F.col("vec"))).limit(2 * k).collect()
         cands += [[float(x) for x in row["vec"]] for row in picked]
     ids = {i: c for i, c in enumerate(cands)}
-    counts = points.groupBy(nearest_centre(F.col("vec"), ids).alias("c")).count().coalesce(1).collect()
+    counts = points.groupBy(nearest_centre(F.col("vec"), ids).alias("c")).count().collect()
     weights = np.zeros(len(cands))
     for row in counts:
         weights[int(row["c"])] = row["count"]
@@ -129,11 +113,9 @@ def initial_centres(points: DataFrame, k: int, seed: str, dim: int, rounds: int
 
 def lloyd_step(points: DataFrame, centres: dict[int, list[float]], dim: int) -> dict[int, list[float]]:
     labelled = points.select(nearest_centre(F.col("vec"), centres).alias("cluster"), "vec")
-    # Map tasks combine their points into at most k partial sums, so the merge
-    # of those partials can run as one small task.
+    # Map tasks combine their points into at most k partial sums.
     sums = labelled.groupBy("cluster").agg(
-        F.count("*").alias("n"), *[F.sum(F.col("vec")[j].cast(SUM_TYPE)).alias(f"s{j}") for j in range(dim)]) \
-        .coalesce(1)
+        F.count("*").alias("n"), *[F.sum(F.col("vec")[j].cast(SUM_TYPE)).alias(f"s{j}") for j in range(dim)])
     out = {}
     for r in sums.collect():
         out[int(r["cluster"])] = [float(r[f"s{j}"] / r["n"]) for j in range(dim)]
@@ -168,8 +150,10 @@ def fit_kmeans(points: DataFrame, k: int = 50, max_iter: int = 1000, seed: str =
 
 
 def assign(points: DataFrame, centres: dict[int, list[float]]) -> DataFrame:
-    """Add ``cluster`` (nearest centre) and ``centroid`` (that centre's vector)."""
-    cluster = nearest_centre(F.col("vec"), centres)
+    """Add ``cluster`` (nearest centre) and ``centroid`` (that centre's vector); both are NULL without centres."""
+    points = points.withColumn("cluster", nearest_centre(F.col("vec"), centres).cast("int"))
+    if not centres:
+        return points.withColumn("centroid", F.lit(None).cast("array<double>"))
     lookup = F.create_map(*[x for i, c in sorted(centres.items())
                             for x in (F.lit(i), F.array(*[F.lit(float(v)) for v in c]))])
-    return points.withColumn("cluster", cluster.cast("int")).withColumn("centroid", lookup[F.col("cluster")])
+    return points.withColumn("centroid", lookup[F.col("cluster")])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strayline.operators import kmeans
 from strayline.operators.blocks import DEFAULT_BLOCK_ROWS, block_count, block_pairs
 from strayline.operators.joins import bounded_collect
-from strayline.operators.similarity import cosine_matches, cosine_top_k_approx, cosine_top_k_exact
+from strayline.operators.similarity import cosine_matches, cosine_top_k
 from strayline.plans.features import build_features
 from strayline.plans.notices import current_notices
 from strayline.session import work_path
@@ -100,19 +100,17 @@ def scaled_features(spark: SparkSession, root: str) -> DataFrame:
 def similar_animals(spark: SparkSession, root: str, k: int = K_NEIGHBORS, target: str | None = None) -> DataFrame:
     """Each training animal's ``k`` most similar other animals by cosine, over all animals; stored."""
     vectors, _ = _scaled(spark, root)
-    edges = cosine_top_k_exact(spark, vectors, "desertion_no", "vec", work_path(spark, "unit_vectors"), k)
+    edges = cosine_top_k(vectors, "desertion_no", "vec", k)
     target = target or work_path(spark, "neighbour_index")
     edges.select("desertion_no", F.col("neighbor_id").alias("neighbor_no"), "rank", "cosine") \
         .write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def similar_animals_approx(spark: SparkSession, root: str, k: int = K_NEIGHBORS, lists: int = 50,
-                           probes: int = 4) -> DataFrame:
-    """Approximate ten most similar animals by cosine, searching only nearby inverted lists."""
+def similar_animals_approx(spark: SparkSession, root: str, k: int = K_NEIGHBORS, probes: int = 12) -> DataFrame:
+    """Approximate ten most similar animals by cosine, searching only the ``probes`` nearest cells of the grid."""
     vectors, _ = _scaled(spark, root)
-    edges = cosine_top_k_approx(spark, vectors, "desertion_no", "vec", work_path(spark, "unit_vectors"),
-                                k, lists, probes)
+    edges = cosine_top_k(vectors, "desertion_no", "vec", k, probes=probes)
     return edges.select("desertion_no", F.col("neighbor_id").alias("neighbor_no"), "rank", "cosine")
 
 
@@ -296,8 +294,7 @@ def build_recommender(spark: SparkSession, root: str, folder: str | None = None)
     """Build and store bounds, centres, neighbour index and features; serve from the stored parts."""
     folder = folder or work_path(spark, "recommender")
     store_model(spark, stored_training(spark, root, f"{folder}/features"), folder)
-    edges = cosine_top_k_exact(spark, spark.read.parquet(f"{folder}/vectors"), "desertion_no", "vec",
-                               f"{folder}/unit_vectors", K_NEIGHBORS)
+    edges = cosine_top_k(spark.read.parquet(f"{folder}/vectors"), "desertion_no", "vec", K_NEIGHBORS, folder=f"{folder}/search")
     neighbor_lists_of(edges.withColumnRenamed("neighbor_id", "neighbor_no")) \
         .write.mode("overwrite").parquet(f"{folder}/neighbours")
     labels = spark.read.parquet(f"{folder}/labels")
@@ -307,20 +304,36 @@ def build_recommender(spark: SparkSession, root: str, folder: str | None = None)
                       F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors"))
 
 
+def similar_animals_by_cluster(spark: SparkSession, root: str, k: int = K_NEIGHBORS) -> DataFrame:
+    """The ``k`` most similar animals within each training animal's own cluster, as one ordered list.
+
+    An animal that is alone in its cluster has an empty list.
+    """
+    folder = work_path(spark, "labelled_vectors")
+    labelled_vectors(spark, root).select("desertion_no", "cluster", "vec").write.parquet(folder)
+    labelled = spark.read.parquet(folder)
+    lists = neighbor_lists_of(cosine_top_k(labelled, "desertion_no", "vec", k, group_col="cluster").withColumnRenamed("neighbor_id", "neighbor_no"))
+    return labelled.join(lists, "desertion_no", "left").select(
+        "desertion_no", "cluster", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors"))
+
+
 # --------------------------------------------------------------------------- surveys
 
 SURVEY_ANSWERS = {"age_weeks": "age_cd", "weight_kg": "weight_cd", "affinity": "attr_cd", "health": "health_cd"}
 
 
 def survey_profile_columns(bounds: dict[str, tuple[float, float]]) -> list:
-    """Stars 1..5 mapped onto each feature's bounds; age is reversed (five stars = young)."""
+    """Stars 1..5 mapped onto each feature's bounds; age is reversed (five stars = young).
+
+    Without training animals there are no bounds, and the columns are NULL.
+    """
     cols = []
     for f in FEATURES:
         stars = F.col(SURVEY_ANSWERS[f])
         s = F.when(stars.between(1, 5), stars).otherwise(F.lit(3)).cast("double")
-        lo, hi = bounds[f]
-        step = (s - F.lit(1.0)) / F.lit(4.0) * F.lit(hi - lo)
-        cols.append((F.lit(hi) - step if f == "age_weeks" else F.lit(lo) + step).alias(f))
+        lo, hi = (F.lit(x).cast("double") for x in bounds[f])
+        step = (s - F.lit(1.0)) / F.lit(4.0) * (hi - lo)
+        cols.append((hi - step if f == "age_weeks" else lo + step).alias(f))
     return cols
 
 
