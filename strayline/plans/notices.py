@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -206,7 +205,7 @@ def color_family_codes(spark: SparkSession, root: str) -> DataFrame:
     return colors.select("color_text", color_code(F.col("color_text")).alias("color"))
 
 
-def _cleaned(items: DataFrame) -> dict:
+def cleaned_columns(items: DataFrame) -> dict:
     """The cleaned warehouse columns, by name."""
     return {
         "desertion_no": F.col("desertionNo"),
@@ -243,7 +242,7 @@ def daily_notices(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
     days = day_list(as_of, 1, days_back)
     skipped_days(spark, root, days).write.mode("overwrite").json(report or work_path(spark, "daily_skipped_days"))
     items, _ = notice_items_observed(spark, root, days)
-    cols = _cleaned(items)
+    cols = cleaned_columns(items)
     base = items.select(*[cols[c].alias(c) for c in DAILY_COLUMNS if c not in ("st_cd", "std_date")],
                         F.col("careTel").alias("_tel"))
     shel = shelters(spark, root, ["st_cd", "care_tel"])
@@ -276,7 +275,7 @@ RAW_COLOR_COLUMNS = ["desertion_no", "color", "kind_nm", "age", "weight", "neute
 def _export(spark, root, as_of, first, last, columns, raw_color, target, report):
     days = day_list(as_of, first, last)
     items, _ = notice_items_observed(spark, root, days)
-    cols = _cleaned(items)
+    cols = cleaned_columns(items)
     if raw_color:
         cols["color"] = cols["raw_color"]
     rows = items.select(*[cols[c].alias(c) for c in columns])
@@ -348,121 +347,15 @@ def warehouse_backfill(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
 
 # --------------------------------------------------------------------------- history of states
 
-def _ordered_listings(spark, root):
+def ordered_listings(fetches: DataFrame) -> DataFrame:
     """Every readable listing of a notice with its position in fetch order."""
-    items = src.readable_fetch_items(landing(spark, root)).where(F.col("desertionNo").isNotNull())
+    items = src.readable_fetch_items(fetches).where(F.col("desertionNo").isNotNull())
     return items.withColumn("ord", F.struct("fetched_at", "fetch_id", "pos"))
 
 
-REFRESH_COLUMNS = ["desertion_no", "color", "sex", "kind_nm", "age", "weight", "neuter_yn", "process_state",
-                   "happen_dt", "happen_place", "special_mark", "profile", "notice_dt"]
-
-
-def notice_refresh_state(listings: DataFrame) -> DataFrame:
-    """Merge state of a batch of listings: the inserting item and the last closing update.
-
-    One aggregate per notice: ``min_by`` finds the inserting item, ``max_by`` over
-    closing items the last status update.  Both are order-insensitive, so the
-    result does not depend on how listings are partitioned.
-    """
-    cols = _cleaned(listings)
-    payload = F.struct(*[cols[c].alias(c) for c in REFRESH_COLUMNS if c != "desertion_no"],
-                       F.col("fetch_id").alias("first_fetch_id"), F.col("ord").alias("first_ord"))
-    closing = F.startswith(F.col("processState"), F.lit(CLOSED_PREFIX))
-    update = F.struct(F.col("ord").alias("upd_ord"), F.col("processState").alias("upd_state"),
-                      F.col("fetch_id").alias("upd_fetch_id"))
-    agg = listings.groupBy(F.col("desertionNo").alias("desertion_no")).agg(
-        F.min_by(payload, F.col("ord")).alias("ins"),
-        F.max_by(F.when(closing, update), F.when(closing, F.col("ord"))).alias("upd"),
-    )
-    return agg.select("desertion_no", "ins.*", "upd.*")
-
-
-def apply_refresh(state: DataFrame) -> DataFrame:
-    """Warehouse rows from a merge state: an update counts only after the inserting item."""
-    later = F.coalesce(F.col("upd_ord") > F.col("first_ord"), F.lit(False))
-    return state.select(
-        *[F.when(later, F.col("upd_state")).otherwise(F.col("process_state")).alias(c) if c == "process_state"
-          else F.col(c) for c in REFRESH_COLUMNS],
-        "first_fetch_id",
-        F.when(later, F.col("upd_fetch_id")).alias("updated_fetch_id"),
-    )
-
-
-def merge_refresh_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine the merge states of two batches (applied in fetch order); idempotent.
-
-    The inserting item is the earlier of the two, the update the later; merging
-    a batch twice gives the same state.
-    """
-    both = old.unionByName(new)
-    fields = [c for c in both.columns if c != "desertion_no"]
-    ins_fields = [c for c in fields if not c.startswith("upd_")]
-    upd_fields = ["upd_ord", "upd_state", "upd_fetch_id"]
-    agg = both.groupBy("desertion_no").agg(
-        F.min_by(F.struct(*ins_fields), F.col("first_ord")).alias("ins"),
-        F.max_by(F.struct(*upd_fields), F.col("upd_ord")).alias("upd"),
-    )
-    return agg.select("desertion_no", "ins.*", "upd.*")
-
-
-def _latest_progress(spark: SparkSession, target: str):
-    """(version, upto) of the last committed merge, or (0, None) for a new table."""
-    try:
-        marks = spark.read.schema("version long, upto_time timestamp, upto_fetch long").json(f"{target}/_progress")
-        last = marks.orderBy(F.col("version").desc()).limit(1).collect()
-    except AnalysisException:
-        return 0, None
-    if not last:
-        return 0, None
-    return int(last[0]["version"]), (last[0]["upto_time"], int(last[0]["upto_fetch"]))
-
-
-def refresh_notices(spark: SparkSession, root: str, target: str | None = None,
-                    batch_days: int | None = None) -> DataFrame:
-    """Merge readable fetches into the warehouse notice table, resumably.
-
-    Unseen notices are inserted with their first listing's cleaned columns;
-    later listings change only the status, and only to a closing status.  The
-    table is kept as a merge state under ``target/state/v=<n>``; after each
-    batch of fetches (``batch_days`` days of fetch time, or all pending ones)
-    a progress mark ``target/_progress`` records the last applied fetch.  A
-    rerun continues after that mark, so a stop neither loses nor doubles a
-    batch, and re-applying fetches that were already merged changes nothing.
-    """
-    if target is None:
-        target, version, upto = work_path(spark, "notice_refresh"), 0, None
-    else:
-        version, upto = _latest_progress(spark, target)
-    listings = _ordered_listings(spark, root)
-    if upto is not None:
-        after = (F.col("fetched_at") > F.lit(upto[0])) | (
-            (F.col("fetched_at") == F.lit(upto[0])) & (F.col("fetch_id") > F.lit(upto[1])))
-        listings = listings.where(after)
-    day = F.to_date("fetched_at")
-    days = [r[0] for r in listings.select(day.alias("d")).distinct().orderBy("d").collect()]
-    step = batch_days or max(len(days), 1)
-    for i in range(0, len(days), step):
-        chunk = days[i:i + step]
-        batch = listings.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        state = notice_refresh_state(batch)
-        if version:
-            state = merge_refresh_states(spark.read.parquet(f"{target}/state/v={version}"), state)
-        last = batch.select(F.max(F.struct("fetched_at", "fetch_id")).alias("m")).first()["m"]
-        state.write.mode("overwrite").parquet(f"{target}/state/v={version + 1}")
-        version += 1
-        spark.createDataFrame([(version, last["fetched_at"], int(last["fetch_id"]))],
-                              "version long, upto_time timestamp, upto_fetch long") \
-            .coalesce(1).write.mode("append").json(f"{target}/_progress")
-    if not version:
-        empty = notice_refresh_state(listings.limit(0))
-        return apply_refresh(empty)
-    return apply_refresh(spark.read.parquet(f"{target}/state/v={version}"))
-
-
 def notice_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a notice's status between consecutive readable fetches that list it."""
-    listings = _ordered_listings(spark, root)
+    listings = ordered_listings(landing(spark, root))
     # The first listing of a notice within one fetch stands for that fetch.
     per_fetch = listings.groupBy(F.col("desertionNo").alias("desertion_no"), "fetch_id", "fetched_at").agg(
         F.min_by("processState", "pos").alias("state"))
@@ -475,7 +368,7 @@ def notice_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- shelters and audits
 
-def _shelters_by_phone(spark, root):
+def shelters_by_phone(spark, root):
     """Shelter codes per exact phone text (a small table, one row per phone)."""
     shel = shelters(spark, root, ["st_cd", "care_tel"]).where(F.col("care_tel").isNotNull())
     return shel.groupBy("care_tel").agg(F.count("*").cast("int").alias("matches"),
@@ -485,7 +378,7 @@ def _shelters_by_phone(spark, root):
 def shelter_match_audit(spark: SparkSession, root: str) -> DataFrame:
     """Current notices whose shelter phone matches no shelter or several shelters."""
     notices = current_notices(spark, root).select("desertion_no", "care_tel", "care_nm")
-    phones = _shelters_by_phone(spark, root)
+    phones = shelters_by_phone(spark, root)
     joined = notices.join(phones, "care_tel", "left")
     out = joined.select("desertion_no", "care_tel", "care_nm",
                         F.coalesce(F.col("matches"), F.lit(0)).alias("matches"),
