@@ -45,6 +45,8 @@ NOISE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "bann
 # Text by others than the author: it varies as much as the article, so the style tree cannot judge it.
 FOREIGN_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "comment", "comments", "disqus", "promo", "replies", "sponsor", "sponsored"}
 MAIN_TAGS = {"article", "main"}
+# What an article consists of.  Articles of a site may share headings and lines, so only boxes inside them can be template.
+PROSE_TAGS = {"blockquote", "dd", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p", "pre", "table", "tbody", "thead", "tr", "ul"}
 # What speaks against an element, from weak to strong; the style tree decides on the first two.
 HINTED, NAMED, FRAME, FOREIGN, BESIDE, UNSEEN = range(1, 7)
 MIXERS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
@@ -179,7 +181,8 @@ def read_pages(pages: DataFrame) -> DataFrame:
                 host = re.match(r"[a-z][a-z0-9+.-]*://([^/?#]*)", url or "", re.IGNORECASE)
                 main = any(e.main and not e.noise for _, e in reader.blocks)
                 blocks = [{"text": t, "path": e.path, "safe": e.safe} for t, e in reader.blocks if not e.noise and (e.main or not main)]
-                nodes = [{"path": e.path, "doubt": e.doubt, "layout": a, "content": b} for e, a, b in reader.nodes if not e.noise]
+                nodes = [{"path": e.path, "doubt": e.doubt, "layout": a, "content": b} for e, a, b in reader.nodes
+                         if not e.noise and not (e.main and e.tag in PROSE_TAGS and not e.doubt)]
                 digest = xxhash.xxh3_64_intdigest((html or "").encode("utf-8", "surrogatepass")) - 2 ** 63
                 rows.append((page_id, url, host[1].lower() if host else "", blocks, nodes,
                              sketch([b["text"] for b in blocks]), digest))
@@ -220,7 +223,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space, blocks are joined by a line break.  A
     null or empty page, or one of template only, gets an empty text.  Inside an article
-    template goes too, but never the article as a whole.  Repeated pages are each
+    boxes of template go too, but never its headings and paragraphs or the article as a whole.  Repeated pages are each
     answered; pages without a host in their url form a site of their own.
     """
     read = stored(read_pages(pages), "pages")

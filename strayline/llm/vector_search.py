@@ -24,7 +24,7 @@ QUERY_BLOCK, VECTOR_BLOCK, STEP, HEAD = 2_000, 20_000, 2_048, 16
 
 def matrix(rows: pd.Series, width: int) -> np.ndarray:
     """Integer vectors as a matrix; shorter ones end in zeros."""
-    out = np.zeros((len(rows), width))
+    out = np.zeros((len(rows), width), np.int64)
     for k, row in enumerate(rows):
         out[k, :len(row)] = row
     return out
@@ -36,7 +36,7 @@ def rotation(vectors: DataFrame, width: int) -> np.ndarray:
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((width, width))
         for batch in batches:
-            own = matrix(batch["vector"], width)
+            own = matrix(batch["vector"], width).astype(float)
             total += own.T @ own
         i, j = np.indices(total.shape)
         yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "value": total.ravel()})
@@ -49,23 +49,24 @@ def rotation(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, turn: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best products of every query within one block of vectors (columns row, id, score)."""
-    order = np.lexsort((ids, -np.einsum("ij,ij->i", vectors, vectors)))
+    """The k best products of every query within one block of whole-number vectors (columns row, id, score)."""
+    order = np.lexsort((ids, -np.linalg.norm(vectors.astype(float), axis=1)))
     vectors, ids = vectors[order], ids[order]
-    lengths, query_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
+    lengths, query_lengths = np.linalg.norm(vectors.astype(float), axis=1), np.linalg.norm(queries.astype(float), axis=1)
     head, query_head = vectors @ turn[:, :HEAD], queries @ turn[:, :HEAD]
     rest = np.sqrt(np.maximum(lengths ** 2 - (head ** 2).sum(axis=1), 0))
     query_rest = np.sqrt(np.maximum(query_lengths ** 2 - (query_head ** 2).sum(axis=1), 0))
-    best = [(np.zeros(0), np.zeros(0, np.int64))] * len(queries)
+    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
     least = np.full(len(queries), -np.inf)
     for start in range(0, len(vectors), STEP):
         part = slice(start, start + STEP)
-        # The margin covers rounding, as scores are whole numbers; ties may still win by their id.
-        alive = np.flatnonzero(query_lengths * lengths[start] >= least - 0.5)
+        # The margin covers the rounding of bounds; scores are whole numbers, and ties may still win by their id.
+        margin = 0.5 + 1e-12 * query_lengths * lengths[start]
+        alive = np.flatnonzero(query_lengths * lengths[start] >= least - margin)
         if not len(alive):
             break
         bound = query_head[alive] @ head[part].T + query_rest[alive, None] * rest[part]
-        for q, maybe in zip(alive, bound >= least[alive, None] - 0.5):
+        for q, maybe in zip(alive, bound >= (least - margin)[alive, None]):
             at = np.flatnonzero(maybe & (ids[part] != query_ids[q])) + start
             if not len(at):
                 continue
@@ -76,7 +77,7 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
             if len(top) == k:
                 least[q] = scores[top[-1]]
     return pd.DataFrame({"row": np.repeat(np.arange(len(queries)), [len(s) for s, _ in best]),
-                         "vec_id": np.concatenate([n for _, n in best]), "score": np.concatenate([s for s, _ in best]).astype(np.int64)})
+                         "vec_id": np.concatenate([n for _, n in best]), "score": np.concatenate([s for s, _ in best])})
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
