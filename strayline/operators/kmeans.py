@@ -7,6 +7,7 @@
   cluster id; at most ``k`` centres travel with the task) and recomputes the
   means with an aggregate.  Coordinates are summed as decimals,
   so the means do not depend on summation order either.
+* Points with the same vector are one weighted point, so every pass reads distinct vectors only.
 * Iteration stops when the centres no longer change, or after ``max_iter``.
   At that fixed point every point's centre is the mean of its cluster and its
   nearest centre.  Clusters that lose all points are dropped.
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SUM_TYPE = "decimal(38,18)"
+# Products of a coordinate and a weight keep all 18 places: coordinates below 10**6, fewer than 10**12 equal points.
+COORDINATE_TYPE, WEIGHT_TYPE = "decimal(24,18)", "decimal(12,0)"
 
 
 def nearest_centre(vec: Column, centres: dict[int, list[float]]) -> Column:
@@ -80,8 +82,13 @@ def _weighted_plus_plus(cands: np.ndarray, weights: np.ndarray, k: int, rng: np.
     return cands[chosen]
 
 
+def weighted_points(points: DataFrame) -> DataFrame:
+    """Distinct vectors with the number of points that have each (vec, weight)."""
+    return points.groupBy("vec").agg(F.count("*").alias("weight"))
+
+
 def initial_centres(points: DataFrame, k: int, seed: str, dim: int, rounds: int = 5) -> dict[int, list[float]]:
-    """Scalable k-means++ style seeding (k-means||), made repeatable.
+    """Scalable k-means++ style seeding (k-means||) on weighted points, made repeatable.
 
     Each round keeps the ``2k`` distinct vectors with the largest
     ``distance^2 / -ln(u)`` (a weighted sample without replacement, ``u`` a hash
@@ -90,32 +97,32 @@ def initial_centres(points: DataFrame, k: int, seed: str, dim: int, rounds: int
     nearest to them and reduced to ``k`` centres with seeded k-means++ on the
     driver; only this bounded candidate table is collected.
     """
-    distinct = points.select("vec").distinct()
     order = F.md5(F.concat(F.lit(f"{seed}|"), F.to_json(F.col("vec"))))
-    first = distinct.orderBy(order, F.to_json(F.col("vec"))).limit(1).collect()
+    first = points.orderBy(order, F.to_json(F.col("vec"))).limit(1).collect()
     if not first:
         return {}
     cands = [[float(x) for x in first[0]["vec"]]]
     for r in range(rounds):
         score = nearest_distance(F.col("vec"), cands) / -F.log(_uniform(seed, r))
-        picked = distinct.select("vec", score.alias("s")).where(F.col("s") > 0) \
+        picked = points.select("vec", score.alias("s")).where(F.col("s") > 0) \
             .orderBy(F.col("s").desc(), F.to_json(F.col("vec"))).limit(2 * k).collect()
         cands += [[float(x) for x in row["vec"]] for row in picked]
     ids = {i: c for i, c in enumerate(cands)}
-    counts = points.groupBy(nearest_centre(F.col("vec"), ids).alias("c")).count().collect()
+    counts = points.groupBy(nearest_centre(F.col("vec"), ids).alias("c")).agg(F.sum("weight").alias("n")).collect()
     weights = np.zeros(len(cands))
     for row in counts:
-        weights[int(row["c"])] = row["count"]
+        weights[int(row["c"])] = row["n"]
     rng = np.random.default_rng(int.from_bytes(seed.encode(), "little") % (1 << 32))
     centres = _weighted_plus_plus(np.array(cands), weights, k, rng)
     return {i: [float(x) for x in c] for i, c in enumerate(centres)}
 
 
 def lloyd_step(points: DataFrame, centres: dict[int, list[float]], dim: int) -> dict[int, list[float]]:
-    labelled = points.select(nearest_centre(F.col("vec"), centres).alias("cluster"), "vec")
+    labelled = points.select(nearest_centre(F.col("vec"), centres).alias("cluster"), "vec", "weight")
+    weight = F.col("weight").cast(WEIGHT_TYPE)
     # Map tasks combine their points into at most k partial sums.
     sums = labelled.groupBy("cluster").agg(
-        F.count("*").alias("n"), *[F.sum(F.col("vec")[j].cast(SUM_TYPE)).alias(f"s{j}") for j in range(dim)])
+        F.sum("weight").alias("n"), *[F.sum(F.col("vec")[j].cast(COORDINATE_TYPE) * weight).alias(f"s{j}") for j in range(dim)])
     out = {}
     for r in sums.collect():
         out[int(r["cluster"])] = [float(r[f"s{j}"] / r["n"]) for j in range(dim)]
@@ -126,15 +133,15 @@ def fit_kmeans(points: DataFrame, k: int = 50, max_iter: int = 1000, seed: str =
                dim: int | None = None) -> tuple[dict[int, list[float]], int]:
     """Fit on ``points`` (a column ``vec`` of fixed-length double arrays).
 
-    ``points`` should be a stored (checkpointed or written) table: it is read
-    once per iteration.  Returns the centres by cluster id and the iterations run.
+    ``points`` should be a stored (checkpointed or written) table: lost cache blocks
+    are computed from it again.  Returns the centres by cluster id and the iterations run.
     """
     if dim is None:
         first = points.select("vec").limit(1).collect()
         dim = len(first[0]["vec"]) if first else 0
     # The iterations read a cache over the stored table; a lost block is
     # re-read from the table, not recomputed from the raw inputs.
-    cached = points.persist()
+    cached = weighted_points(points).persist()
     try:
         centres = initial_centres(cached, k, seed, dim)
         if not centres:

@@ -53,3 +53,14 @@ def test_independent_of_partitioning(spark):
     a, _ = kmeans.fit_kmeans(points_frame(spark, rows, 1), k=6, max_iter=100, seed="1", dim=2)
     b, _ = kmeans.fit_kmeans(points_frame(spark, list(reversed(rows)), 5), k=6, max_iter=100, seed="1", dim=2)
     assert a == b
+
+
+def test_weights_stand_for_repeated_points(spark):
+    rows = [(f"{i}-{k}", vec) for k, (i, vec) in enumerate(make_rows(7)) for _ in range(1 + k % 9 * (k % 3 == 0))]
+    points = kmeans.weighted_points(points_frame(spark, rows, 3))
+    assert points.count() == 120 and sum(r["weight"] for r in points.collect()) == len(rows)
+    centres = {0: [0.2, 0.2], 1: [0.8, 0.5]}
+    moved = kmeans.lloyd_step(points, centres, 2)
+    vectors = np.array([v for _, v in rows])
+    nearest = ((vectors[:, None] - np.array([centres[0], centres[1]])) ** 2).sum(axis=2).argmin(axis=1)
+    assert all(np.allclose(moved[c], vectors[nearest == c].mean(axis=0), atol=1e-12) for c in (0, 1))
