@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strayline.operators import kmeans
-from strayline.operators.blocks import DEFAULT_BLOCK_ROWS, block_count, block_pairs
+from strayline.operators.blocks import block_count, block_pairs
 from strayline.operators.joins import bounded_collect
 from strayline.operators.similarity import cosine_matches, cosine_top_k
 from strayline.plans.features import build_features
