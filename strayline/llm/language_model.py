@@ -1,15 +1,15 @@
 """A class-based n-gram language model that scores every document of a corpus.
 
-Frequent words are clustered by exchange: each word moves to the class that raises
-the mutual information of neighbouring classes most, until no move helps.  All other
-words then join the class whose words follow the same histories.  A word's
-probability is that of its class after the class of the last frequent word, times the
-word's share of its class, mixed with its plain frequency.  Words that training never
-saw share the probability that words seen once have after that history.
+Every word of the corpus has a class.  Classes are found by exchange: each sweep moves
+every word to the class that raises the mutual information of neighbouring classes
+most, given how often the word follows each class.  A word's probability is that of its
+class after the class of the word directly before it, times the word's share of its
+class, mixed with its plain frequency.  Words that training never saw share the
+probability that words seen once have after that class.
 
 Texts are kept as numbers into the word list of their chunk, a run of documents of one
-task.  Only chunks' word lists, never texts, are shuffled by word to count and classify
-words, and the answers go back to the chunks.
+task.  A sweep counts in the chunks, shuffles the counts by word, and sends each word's
+new class back to the chunks that hold it.  Only sums by pairs of classes reach the driver.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from strayline.llm.tables import fold, read_table, stored, whole_runs
+from strayline.llm.tables import fold, read_table, short_lived_shuffles, stored, whole_runs
 
 CHUNK_TOKENS = 4_000_000
-CORE, CLASSES = 600, 24  # frequent words that are clustered by exchange; classes
+CLASSES, SWEEPS = 128, 4  # at most 256 classes
 MIXED = 0.1  # weight of a word's plain frequency
+CHUNK = ("chunk long, doc_ids array<string>, held_out array<boolean>, sizes array<int>, numbers binary, "
+         "hashes binary, counts binary, classes binary, new_words long")
 
 
 class WordNumbers(dict):
@@ -38,8 +40,13 @@ class WordNumbers(dict):
         return number
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """One row per chunk of ``docs`` (doc_id, text, held_out): its texts as word numbers, and its words' hashes."""
+def numbered(docs: DataFrame, classes: int = CLASSES) -> DataFrame:
+    """One row per chunk of ``docs`` (doc_id, text, held_out).
+
+    It holds the texts as word numbers, and for each word its hash, its training tokens
+    in the corpus (0 as long as they are not counted) and its class, at first drawn by hash.
+    ``new_words`` adds up to the distinct training words over all chunks, once they are counted.
+    """
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = TaskContext.get().partitionId() << 32
@@ -48,7 +55,8 @@ def numbered(docs: DataFrame) -> DataFrame:
         def row() -> pd.DataFrame:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
             return pd.DataFrame({"chunk": [chunk], "doc_ids": [ids], "held_out": [held], "sizes": [[len(t) for t in texts]],
-                                 "numbers": [np.concatenate(texts).tobytes()], "hashes": [hashes.tobytes()]})
+                                 "numbers": [np.concatenate(texts).tobytes()], "hashes": [hashes.tobytes()],
+                                 "counts": [np.zeros(len(words), np.int64).tobytes()], "classes": [(hashes % classes).astype(np.uint8).tobytes()], "new_words": 0})
 
         for batch in batches:
             for doc_id, text, out in zip(batch["doc_id"], batch["text"], batch["held_out"]):
@@ -63,157 +71,149 @@ def numbered(docs: DataFrame) -> DataFrame:
         if texts:
             yield row()
 
-    return docs.select(F.col("doc_id").cast("string"), "text", "held_out").mapInPandas(
-        number, "chunk long, doc_ids array<string>, held_out array<boolean>, sizes array<int>, numbers binary, hashes binary")
+    return docs.select(F.col("doc_id").cast("string"), "text", "held_out").mapInPandas(number, CHUNK)
 
 
 def opened(row: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's word numbers, word hashes (signed), text sizes, and whether each token is for training."""
-    sizes = np.asarray(row["sizes"], np.int64)
-    return (np.frombuffer(row["numbers"], np.int32), np.frombuffer(row["hashes"], np.int64), sizes,
-            np.repeat(~np.asarray(row["held_out"], bool), sizes))
-
-
-def frequent_words(chunks: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent training words, by the sums of the chunks' own longer lists."""
+    """A chunk's tokens for training and, for each of its words, hash (signed), count and class."""
+    train = np.repeat(~np.asarray(row["held_out"], bool), np.asarray(row["sizes"], np.int64))
+    return (np.frombuffer(row["numbers"], np.int32)[train], np.frombuffer(row["hashes"], np.int64),
+            np.frombuffer(row["counts"], np.int64), np.frombuffer(row["classes"], np.uint8).astype(np.int64))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                numbers, hashes, _, train = opened(row)
-                counts = np.bincount(numbers[train], minlength=len(hashes))
-                top = np.argsort(-counts, kind="stable")[:4 * CORE]
-                yield pd.DataFrame({"word": hashes[top], "n": counts[top]})
 
-    top = (chunks.select("numbers", "hashes", "sizes", "held_out").mapInPandas(count, "word long, n long").where("n > 0")
-           .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CORE).collect())
-    return np.sort(np.array([r["word"] for r in top], np.int64))
+def before(values: np.ndarray) -> np.ndarray:
+    """For each token the value of the one before it; before a text stands an end, as the last token is."""
+    return np.roll(values, 1)
 
 
-def in_core(core: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Each word's place among the frequent words, or -1."""
-    at = np.minimum(np.searchsorted(core, hashes), max(0, len(core) - 1))
-    return np.where(core[at] == hashes, at, -1) if len(core) else np.full(len(hashes), -1)
+def transitions(chunks: DataFrame, classes: int = CLASSES) -> np.ndarray:
+    """Training tokens by the class before them and their own, as [kind, before, own].
 
-
-def neighbours(chunks: DataFrame, core: np.ndarray) -> np.ndarray:
-    """How often each frequent word is the next frequent word after another in training texts."""
-    size = len(core)
+    Kind 1 counts only tokens of words seen once.  The last row of ``before`` holds
+    what follows words seen once, whatever their class.
+    """
+    shape = (2, classes + 1, classes)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size * size, np.int64)
+        total = np.zeros(shape, np.int64)
         for batch in batches:
             for _, row in batch.iterrows():
-                numbers, hashes, _, train = opened(row)
-                own = in_core(core, hashes)[numbers[train]]
-                own = own[own >= 0]
-                total += np.bincount(own[:-1] * size + own[1:], minlength=size * size)
+                tokens, _, counts, kinds = opened(row)
+                own, once = kinds[tokens], counts[tokens] == 1
+                cells = before(own) * classes + own
+                total[0, :-1] += np.bincount(cells, minlength=classes ** 2).reshape(classes, classes)
+                total[1, :-1] += np.bincount(cells[once], minlength=classes ** 2).reshape(classes, classes)
+                after = before(once)
+                total[0, -1] += np.bincount(own[after], minlength=classes)
+                total[1, -1] += np.bincount(own[after & once], minlength=classes)
         cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
-
-    out = np.zeros(size * size)
-    for r in chunks.select("numbers", "hashes", "sizes", "held_out").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        out[r["cell"]] = r["n"]
-    return out.reshape(size, size)
-
-
-def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> np.ndarray:
-    """Classes of words by exchange clustering of their neighbour counts."""
-    g = lambda x: x * np.log(np.maximum(x, 1e-300))
-    size = len(pairs)
-    order = np.argsort(-pairs.sum(axis=0), kind="stable")
-    label = np.zeros(size, np.int64)
-    label[order] = np.arange(size) % classes
-    for _ in range(sweeps):
-        moved = 0
-        member = np.eye(classes)[label]
-        table = member.T @ pairs @ member
-        for w in order:
-            old, own = label[w], pairs[w, w]
-            member[w] = 0
-            after, before = pairs[w] @ member, pairs[:, w] @ member
-            table[old] -= after
-            table[:, old] -= before
-            table[old, old] -= own
-            # Other words' pairs with this word count for their own classes wherever it goes.
-            left, right, inner = table.sum(axis=1) + before, table.sum(axis=0) + after, np.diag(table)
-            row, column = g(table + after) - g(table), g(table + before[:, None]) - g(table)
-            gain = row.sum(axis=1) - np.diag(row) + column.sum(axis=0) - np.diag(column)
-            gain += g(inner + after + before + own) - g(inner)
-            gain -= g(left + after.sum() + own) - g(left) + g(right + before.sum() + own) - g(right)
-            new = int(np.argmax(gain)) if gain.max() > gain[old] + 1e-6 else old
-            label[w], member[w, new] = new, 1
-            table[new] += after
-            table[:, new] += before
-            table[new, new] += own
-            moved += new != old
-        if not moved:
-            break
-    return label
-
-
-def word_histories(chunks: DataFrame, core: np.ndarray, label: np.ndarray) -> DataFrame:
-    """For every word of a chunk, how often it follows each class in training texts (word, chunk, number, history, n)."""
-    end = in_core(core, np.array([xxhash.xxh3_64_intdigest(b"")], np.uint64).view(np.int64))[0]
-    start = int(label[end]) if end >= 0 else 0
+        yield pd.DataFrame({"cell": cells, "n": total.ravel()[cells]})
+
+    out = np.zeros(shape)
+    for r in chunks.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        out.flat[r["cell"]] = r["n"]
+    return out
+
+
+def followed(chunks: DataFrame, classes: int = CLASSES) -> DataFrame:
+    """For every word of a chunk, how often it follows each class in training texts; a row with n = 0 if never."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
-                numbers, hashes, _, train = opened(row)
-                seen = numbers[train].astype(np.int64)
-                cells, n = np.unique(seen * CLASSES + histories(core, label, start, hashes, seen), return_counts=True)
-                unseen = np.setdiff1d(np.arange(len(hashes)), seen)
-                own = np.append(cells // CLASSES, unseen)
-                out = pd.DataFrame({"word": hashes[own], "chunk": row["chunk"], "number": own, "history": np.append(cells % CLASSES, unseen * 0),
-                                    "n": np.append(n, unseen * 0)})
+                tokens, hashes, _, kinds = opened(row)
+                cells, n = np.unique(tokens * np.int64(classes) + before(kinds[tokens]), return_counts=True)
+                unseen = np.setdiff1d(np.arange(len(hashes)), cells // classes)
+                own = np.append(cells // classes, unseen)
+                out = pd.DataFrame({"word": hashes[own], "chunk": row["chunk"], "number": own, "class": kinds[own],
+                                    "history": np.append(cells % classes, unseen * 0), "n": np.append(n, unseen * 0)})
                 for k in range(0, len(out), 100_000):
                     yield out.iloc[k:k + 100_000]
 
-    return chunks.select("chunk", "numbers", "hashes", "sizes", "held_out").mapInPandas(count, "word long, chunk long, number int, history int, n long")
+    return chunks.mapInPandas(count, "word long, chunk long, number int, class int, history int, n long")
+
 
+def entropy(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1e-300))
 
-def histories(core: np.ndarray, label: np.ndarray, start: int, hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """For each token, the class of the last frequent word before it; every text's end is one."""
-    own = in_core(core, hashes)[numbers]
-    last = np.maximum.accumulate(np.where(own >= 0, np.arange(len(own)), -1))
-    classes = np.where(last >= 0, label[own[last]] if len(label) else 0, start)
-    return np.append(start, classes[:-1]) if len(own) else classes
 
+def growth(table: np.ndarray, at: np.ndarray, n: np.ndarray, common: int = 10) -> np.ndarray:
+    """What the rows ``at`` of a table of counts gain in x log x when all their cells grow by ``n``.
+
+    Most words are rare, so the gains of growing by less than ``common`` are worked out once.
+    """
+    few = np.stack([entropy(table + k) - entropy(table) for k in range(common)])
+    out, many = few[np.minimum(n, common - 1), at], np.flatnonzero(n >= common)
+    out[many] = entropy(table[at[many]] + n[many, None]) - entropy(table[at[many]])
+    return out
 
-def classified(rows: DataFrame, core: np.ndarray, label: np.ndarray, follows: np.ndarray) -> DataFrame:
-    """Count every word over all chunks and give it a class.
 
-    ``follows[h, c]``: how often frequent words of class c follow class h.  Returns a
-    row per chunk and word (chunk, number, n, class) and, as chunk -1, sums by history
-    and class: number = history * CLASSES + class, n = tokens, once = those of words seen once;
-    as chunk -2 the words and tokens of each class.
+def best_classes(seen: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class to which the exchange moves each word.
+
+    ``seen[w, h]``: how often word w follows class h; ``own``: the words' classes;
+    ``table[h, c]``: how often class c follows class h, these words included.
+    """
+    seen = seen.astype(np.int64)
+    total, size, best = seen.sum(axis=1), table.sum(axis=0), own.copy()
+    words, history = np.nonzero(seen)
+    if not len(words):
+        return best
+    n, at = seen[words, history], own[words]
+    # What each class gains by the word; its own class is compared as if the word had left it.
+    part = growth(table, history, n)
+    part[np.arange(len(n)), at] = entropy(table[history, at]) - entropy(table[history, at] - n)
+    moving, first = np.unique(words, return_index=True)
+    every, at, n = np.arange(len(moving)), own[moving], total[moving]
+    cost = growth(size[None, :], every * 0, n)
+    cost[every, at] = entropy(size[at]) - entropy(size[at] - n)
+    gain = np.add.reduceat(part, first, axis=0) - cost
+    to = np.argmax(gain, axis=1)
+    best[moving] = np.where(gain[every, to] > gain[every, at] + 1e-6, to, at)
+    return best
+
+
+def exchanged(rows: DataFrame, table: np.ndarray) -> DataFrame:
+    """Every word's training tokens and new class, for each chunk that holds it (chunk, number, n, class, is_new).
+
+    One row of each training word has is_new = 1.
     """
-    near = np.log((follows + 0.1) / (follows + 0.1).sum(axis=0))
+    classes = table.shape[1]
 
-    def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, once, words, mass = np.zeros((CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES), np.zeros(CLASSES)
+    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part, runs in whole_runs(batches, "word"):
             first = np.searchsorted(runs, np.arange(runs[-1] + 1))
-            seen = np.bincount(runs * CLASSES + part["history"].to_numpy(), part["n"].to_numpy(), (runs[-1] + 1) * CLASSES).reshape(-1, CLASSES)
-            own = in_core(core, part["word"].to_numpy()[first])
-            kind = np.where(own >= 0, label[own] if len(label) else 0, np.argmax(seen @ near, axis=1))
-            total = seen.sum(axis=1)
-            for c in range(CLASSES):
-                tokens[:, c] += seen[kind == c].sum(axis=0)
-                once[:, c] += seen[(kind == c) & (total == 1)].sum(axis=0)
-            words += np.bincount(kind[total > 0], minlength=CLASSES)
-            mass += np.bincount(kind, total, CLASSES)
-            out = pd.DataFrame({"chunk": part["chunk"].to_numpy(), "number": part["number"].to_numpy(), "n": total[runs].astype(np.int64), "class": kind[runs], "once": 0})
+            seen = np.bincount(runs * classes + part["history"].to_numpy(), part["n"].to_numpy(), (runs[-1] + 1) * classes).reshape(-1, classes)
+            kind = best_classes(seen, part["class"].to_numpy()[first].astype(np.int64), table)
+            out = pd.DataFrame({"chunk": part["chunk"].to_numpy(), "number": part["number"].to_numpy(),
+                                "n": seen.sum(axis=1)[runs].astype(np.int64), "class": kind[runs], "is_new": 0})
+            out.loc[first, "is_new"] = (out["n"].to_numpy()[first] > 0).astype(np.int64)
             yield out.drop_duplicates(["chunk", "number"])
-        cells = np.arange(CLASSES * CLASSES)
-        yield pd.DataFrame({"chunk": -1, "number": cells, "n": tokens.ravel().astype(np.int64), "class": cells % CLASSES, "once": once.ravel().astype(np.int64)})
-        yield pd.DataFrame({"chunk": -2, "number": np.arange(CLASSES), "n": mass.astype(np.int64), "class": np.arange(CLASSES), "once": words.astype(np.int64)})
 
-    return rows.repartition("word").sortWithinPartitions("word").mapInPandas(classify, "chunk long, number int, n long, class int, once long")
+    return rows.repartition("word").sortWithinPartitions("word").mapInPandas(move, "chunk long, number int, n long, class int, is_new int")
+
+
+def placed(chunks: DataFrame, words: DataFrame) -> DataFrame:
+    """The chunks with their words' counts and classes replaced by those of ``words``."""
+
+    def place(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        counts, kinds = np.zeros(len(known), np.int64), np.zeros(len(known), np.uint8)
+        counts[known["number"]], kinds[known["number"]] = known["n"], known["class"]
+        return texts.assign(counts=[counts.tobytes()], classes=[kinds.tobytes()], new_words=known["is_new"].sum())
 
+    return chunks.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInPandas(place, CHUNK)
 
-def class_model_scores(docs: DataFrame) -> DataFrame:
+
+def clustered(chunks: DataFrame, sweeps: int = SWEEPS, classes: int = CLASSES) -> DataFrame:
+    """The chunks after ``sweeps`` exchanges over the whole vocabulary."""
+    with short_lived_shuffles(chunks.sparkSession):
+        for _ in range(sweeps):
+            table = transitions(chunks, classes)[0, :-1]
+            chunks = stored(placed(chunks, exchanged(followed(chunks, classes), table)), "chunks")
+    return chunks
+
+
+def class_model_scores(docs: DataFrame, sweeps: int = SWEEPS, classes: int = CLASSES) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text, held_out) with a model of those not held out.
 
     Words are runs without ASCII white space, with A-Z lower-cased; every text has one
@@ -222,47 +222,32 @@ def class_model_scores(docs: DataFrame) -> DataFrame:
     probability by add-half word frequencies), score (by the class model) and perplexity.
     Without training texts every token is unknown and certain: both scores are 0.
     """
-    chunks = stored(numbered(docs), "chunks")
-    core = frequent_words(chunks)
-    pairs = neighbours(chunks, core)
-    label = exchange(pairs)
-    member = np.eye(CLASSES)[label]
-    words = stored(classified(word_histories(chunks, core, label), core, label, member.T @ pairs @ member), "words")
-
-    sums = words.where("chunk < 0").groupBy("chunk", "number").agg(F.sum("n").alias("n"), F.sum("once").alias("once")).collect()
-    tokens, once, mass, kinds = (np.zeros(s) for s in (CLASSES ** 2, CLASSES ** 2, CLASSES, CLASSES))
-    for r in sums:
-        if r["chunk"] == -1:
-            tokens[r["number"]], once[r["number"]] = r["n"], r["once"]
-        else:
-            mass[r["number"]], kinds[r["number"]] = r["n"], r["once"]
-    total, distinct = mass.sum(), kinds.sum()
-    after = tokens.reshape(CLASSES, CLASSES)
+    chunks = clustered(stored(numbered(docs, classes), "chunks"), sweeps, classes)
+    after, once = transitions(chunks, classes)
+    mass = after[:-1].sum(axis=0)
+    total = mass.sum()
+    distinct = chunks.agg(F.sum("new_words")).first()[0] or 0
     # A history's own counts, and as much as five tokens of what holds after any history.
-    anywhere = after.sum(axis=0) / max(total, 1)
-    next_class = (after + 5 * anywhere) / (after.sum(axis=1, keepdims=True) + 5)
-    unseen = (once.reshape(CLASSES, CLASSES).sum(axis=1) + 5 * (once.sum() + 1) / (total + 2)) / (after.sum(axis=1) + 5)
-    unseen = np.minimum(unseen, 0.9) if total else np.ones(CLASSES)
-    end = in_core(core, np.array([xxhash.xxh3_64_intdigest(b"")], np.uint64).view(np.int64))[0]
-    start = int(label[end]) if end >= 0 else 0
-
-    def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        row = texts.iloc[0]
-        numbers, hashes, sizes, _ = opened(row)
-        count, kind = np.zeros(len(hashes)), np.zeros(len(hashes), np.int64)
-        count[known["number"]], kind[known["number"]] = known["n"], known["class"]
-        history = histories(core, label, start, hashes, numbers)
-        n, c = count[numbers], kind[numbers]
-        base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-        seen = (1 - unseen[history]) * ((1 - MIXED) * next_class[history, c] * n / np.maximum(mass[c], 1) + MIXED * n / max(total, 1))
-        own = np.log10(np.where(n > 0, np.maximum(seen, 1e-300), unseen[history]))
-        begins = np.cumsum(sizes) - sizes
-        add = lambda x: np.add.reduceat(x, begins)
-        return pd.DataFrame({"doc_id": row["doc_ids"], "held_out": row["held_out"], "n_tokens": sizes, "n_known": add((n > 0).astype(np.int64)),
-                             "train_tokens": int(total), "base_score": add(base), "score": add(own), "perplexity": 10 ** (-add(own) / sizes)})
-
-    scored = chunks.groupBy("chunk").cogroup(words.where("chunk >= 0").select("chunk", "number", "n", "class").groupBy("chunk")).applyInPandas(
-        score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double")
+    next_class = (after + 5 * mass / max(total, 1)) / (after.sum(axis=1, keepdims=True) + 5)
+    unseen = (once.sum(axis=1) + 5 * (once[:-1].sum() + 1) / (total + 2)) / (after.sum(axis=1) + 5)
+    unseen = np.minimum(unseen, 0.9) if total else np.ones(classes + 1)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                numbers, sizes = np.frombuffer(row["numbers"], np.int32), np.asarray(row["sizes"], np.int64)
+                _, _, counts, kinds = opened(row)
+                n, own = counts[numbers], kinds[numbers]
+                # A word that training never saw is followed by what follows words seen once.
+                history = before(np.where(n > 0, own, classes))
+                base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
+                known = (1 - unseen[history]) * ((1 - MIXED) * next_class[history, own] * n / np.maximum(mass[own], 1) + MIXED * n / max(total, 1))
+                logs = np.log10(np.where(n > 0, np.maximum(known, 1e-300), unseen[history]))
+                add = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+                yield pd.DataFrame({"doc_id": row["doc_ids"], "held_out": row["held_out"], "n_tokens": sizes, "n_known": add((n > 0).astype(np.int64)),
+                                    "train_tokens": int(total), "base_score": add(base), "score": add(logs), "perplexity": 10 ** (-add(logs) / sizes)})
+
+    scored = chunks.mapInPandas(score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double")
     return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
