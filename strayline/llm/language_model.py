@@ -8,8 +8,8 @@ class, mixed with its plain frequency.  Words that training never saw share the
 probability that words seen once have after that class.
 
 Texts are kept as numbers into the word list of their chunk, a run of documents of one
-task.  A sweep counts in the chunks, shuffles the counts by word, and sends each word's
-new class back to the chunks that hold it.  Only sums by pairs of classes reach the driver.
+task.  A sweep counts in the chunks, shuffles the counts by buckets of words, and sends
+each word's new class back to the chunks that hold it.  Only sums by pairs of classes reach the driver.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from strayline.llm.tables import fold, read_table, short_lived_shuffles, stored, whole_runs
+from strayline.llm.tables import fold, read_table, short_lived_shuffles, stored
 
 CHUNK_TOKENS = 4_000_000
-CLASSES, SWEEPS = 128, 4  # at most 256 classes
+BUCKET_WORDS = 250_000  # words of all chunks to a bucket, on average
+CLASSES, SWEEPS = 128, 4  # at most 255 classes
 MIXED = 0.1  # weight of a word's plain frequency
 CHUNK = ("chunk long, doc_ids array<string>, held_out array<boolean>, sizes array<int>, numbers binary, "
          "hashes binary, counts binary, classes binary, new_words long")
@@ -115,22 +116,32 @@ def transitions(chunks: DataFrame, classes: int = CLASSES) -> np.ndarray:
     return out
 
 
-def followed(chunks: DataFrame, classes: int = CLASSES) -> DataFrame:
-    """For every word of a chunk, how often it follows each class in training texts; a row with n = 0 if never."""
+def followed(chunks: DataFrame, buckets: int, classes: int = CLASSES) -> DataFrame:
+    """How often each word of a chunk follows each class in training texts.
+
+    One row for each chunk and bucket of words: hashes, numbers and classes of its words,
+    how many classes each follows, these classes, and how often.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
                 tokens, hashes, _, kinds = opened(row)
-                cells, n = np.unique(tokens * np.int64(classes) + before(kinds[tokens]), return_counts=True)
-                unseen = np.setdiff1d(np.arange(len(hashes)), cells // classes)
-                own = np.append(cells // classes, unseen)
-                out = pd.DataFrame({"word": hashes[own], "chunk": row["chunk"], "number": own, "class": kinds[own],
-                                    "history": np.append(cells % classes, unseen * 0), "n": np.append(n, unseen * 0)})
-                for k in range(0, len(out), 100_000):
-                    yield out.iloc[k:k + 100_000]
-
-    return chunks.mapInPandas(count, "word long, chunk long, number int, class int, history int, n long")
+                bucket = (hashes.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                place = np.empty_like(order)
+                place[order] = np.arange(len(order))
+                cells, n = np.unique(place[tokens] * classes + before(kinds[tokens]), return_counts=True)
+                sizes = np.bincount(cells // classes, minlength=len(order))
+                names, first = np.unique(bucket[order], return_index=True)
+                ends = np.append(0, np.cumsum(sizes))[np.append(first, len(order))[1:]]
+                by_word = lambda x, kind: [part.tobytes() for part in np.split(x.astype(kind), first[1:])]
+                by_cell = lambda x, kind: [part.tobytes() for part in np.split(x.astype(kind), ends[:-1])]
+                yield pd.DataFrame({"bucket": names.astype(np.int64), "chunk": row["chunk"], "words": by_word(hashes[order], np.int64),
+                                    "numbers": by_word(order, np.int32), "classes": by_word(kinds[order], np.uint8), "sizes": by_word(sizes, np.uint8),
+                                    "histories": by_cell(cells % classes, np.uint8), "n": by_cell(n, np.int32)})
+
+    return chunks.mapInPandas(count, "bucket long, chunk long, words binary, numbers binary, classes binary, sizes binary, histories binary, n binary")
 
 
 def entropy(x: np.ndarray) -> np.ndarray:
@@ -148,68 +159,81 @@ def growth(table: np.ndarray, at: np.ndarray, n: np.ndarray, common: int = 10) -
     return out
 
 
-def best_classes(seen: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+def best_classes(words: np.ndarray, history: np.ndarray, n: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The class to which the exchange moves each word.
 
-    ``seen[w, h]``: how often word w follows class h; ``own``: the words' classes;
-    ``table[h, c]``: how often class c follows class h, these words included.
+    Word ``words[i]`` follows class ``history[i]`` ``n[i]`` times, listed by word; ``own``:
+    the words' classes; ``table[h, c]``: how often class c follows class h, these words
+    included.  A word that follows nothing stays.
     """
-    seen = seen.astype(np.int64)
-    total, size, best = seen.sum(axis=1), table.sum(axis=0), own.copy()
-    words, history = np.nonzero(seen)
+    best, size = own.copy(), table.sum(axis=0)
     if not len(words):
         return best
-    n, at = seen[words, history], own[words]
+    at = own[words]
     # What each class gains by the word; its own class is compared as if the word had left it.
     part = growth(table, history, n)
     part[np.arange(len(n)), at] = entropy(table[history, at]) - entropy(table[history, at] - n)
     moving, first = np.unique(words, return_index=True)
-    every, at, n = np.arange(len(moving)), own[moving], total[moving]
-    cost = growth(size[None, :], every * 0, n)
-    cost[every, at] = entropy(size[at]) - entropy(size[at] - n)
+    every, at, total = np.arange(len(moving)), own[moving], np.add.reduceat(n, first)
+    cost = growth(size[None, :], every * 0, total)
+    cost[every, at] = entropy(size[at]) - entropy(size[at] - total)
     gain = np.add.reduceat(part, first, axis=0) - cost
     to = np.argmax(gain, axis=1)
     best[moving] = np.where(gain[every, to] > gain[every, at] + 1e-6, to, at)
     return best
 
 
-def exchanged(rows: DataFrame, table: np.ndarray) -> DataFrame:
-    """Every word's training tokens and new class, for each chunk that holds it (chunk, number, n, class, is_new).
+def exchanged(rows: DataFrame, table: np.ndarray, block: int = 30_000) -> DataFrame:
+    """Training tokens and new classes of the words of each chunk and bucket.
 
-    One row of each training word has is_new = 1.
+    ``new_words`` counts each training word in one of its rows.  A task holds one bucket:
+    a bounded number of words, and at most 700 bytes a chunk for a word that all chunks hold.
     """
     classes = table.shape[1]
 
-    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, runs in whole_runs(batches, "word"):
-            first = np.searchsorted(runs, np.arange(runs[-1] + 1))
-            seen = np.bincount(runs * classes + part["history"].to_numpy(), part["n"].to_numpy(), (runs[-1] + 1) * classes).reshape(-1, classes)
-            kind = best_classes(seen, part["class"].to_numpy()[first].astype(np.int64), table)
-            out = pd.DataFrame({"chunk": part["chunk"].to_numpy(), "number": part["number"].to_numpy(),
-                                "n": seen.sum(axis=1)[runs].astype(np.int64), "class": kind[runs], "is_new": 0})
-            out.loc[first, "is_new"] = (out["n"].to_numpy()[first] > 0).astype(np.int64)
-            yield out.drop_duplicates(["chunk", "number"])
-
-    return rows.repartition("word").sortWithinPartitions("word").mapInPandas(move, "chunk long, number int, n long, class int, is_new int")
+    def move(rows: pd.DataFrame) -> pd.DataFrame:
+        joined = lambda column, kind: np.frombuffer(b"".join(rows[column]), kind)
+        _, first, word = np.unique(joined("words", np.int64), return_index=True, return_inverse=True)
+        own = joined("classes", np.uint8)[first].astype(np.int64)
+        cells, at = np.unique(np.repeat(word, joined("sizes", np.uint8)) * classes + joined("histories", np.uint8), return_inverse=True)
+        n = np.bincount(at, joined("n", np.int32), len(cells)).astype(np.int64)
+        words, history, kind = cells // classes, cells % classes, own.copy()
+        total = np.bincount(words, n, len(own)).astype(np.int64)
+        # Blocks end between words.
+        edges = np.unique(np.append(np.searchsorted(words, words[::block]), len(words)))
+        for i, j in zip(edges[:-1], edges[1:]):
+            part = slice(words[i], words[j - 1] + 1)
+            kind[part] = best_classes(words[i:j] - words[i], history[i:j], n[i:j], own[part], table)
+        is_new = np.zeros(len(word), np.int64)
+        is_new[first] = total > 0
+        ends = np.cumsum([len(x) // 4 for x in rows["numbers"]])
+        split = lambda x: np.split(x, ends[:-1])
+        return pd.DataFrame({"chunk": rows["chunk"], "numbers": rows["numbers"], "counts": [x.tobytes() for x in split(total[word])],
+                             "classes": [x.tobytes() for x in split(kind[word].astype(np.uint8))], "new_words": [x.sum() for x in split(is_new)]})
+
+    return rows.groupBy("bucket").applyInPandas(move, "chunk long, numbers binary, counts binary, classes binary, new_words long")
 
 
 def placed(chunks: DataFrame, words: DataFrame) -> DataFrame:
     """The chunks with their words' counts and classes replaced by those of ``words``."""
 
     def place(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        counts, kinds = np.zeros(len(known), np.int64), np.zeros(len(known), np.uint8)
-        counts[known["number"]], kinds[known["number"]] = known["n"], known["class"]
-        return texts.assign(counts=[counts.tobytes()], classes=[kinds.tobytes()], new_words=known["is_new"].sum())
+        joined = lambda column, kind: np.frombuffer(b"".join(known[column]), kind)
+        order = np.argsort(joined("numbers", np.int32))
+        return texts.assign(counts=[joined("counts", np.int64)[order].tobytes()], classes=[joined("classes", np.uint8)[order].tobytes()],
+                            new_words=known["new_words"].sum())
 
     return chunks.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInPandas(place, CHUNK)
 
 
 def clustered(chunks: DataFrame, sweeps: int = SWEEPS, classes: int = CLASSES) -> DataFrame:
     """The chunks after ``sweeps`` exchanges over the whole vocabulary."""
+    held = chunks.agg(F.sum(F.length("hashes") / 8)).first()[0] or 0
+    buckets = int(held // BUCKET_WORDS) + 1
     with short_lived_shuffles(chunks.sparkSession):
         for _ in range(sweeps):
             table = transitions(chunks, classes)[0, :-1]
-            chunks = stored(placed(chunks, exchanged(followed(chunks, classes), table)), "chunks")
+            chunks = stored(placed(chunks, exchanged(followed(chunks, buckets, classes), table)), "chunks")
     return chunks
 
 
