@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from strayline.llm.tables import fold, read_table, short_lived_shuffles, stored
+from strayline.session import work_path
 
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_000_000
 BUCKET_WORDS = 250_000  # words of all chunks to a bucket, on average
 CLASSES, SWEEPS = 128, 4  # at most 255 classes
 MIXED = 0.1  # weight of a word's plain frequency
@@ -111,7 +112,7 @@ def transitions(chunks: DataFrame, classes: int = CLASSES) -> np.ndarray:
         yield pd.DataFrame({"cell": cells, "n": total.ravel()[cells]})
 
     out = np.zeros(shape)
-    for r in chunks.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+    for r in chunks.drop("doc_ids").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
         out.flat[r["cell"]] = r["n"]
     return out
 
@@ -141,7 +142,7 @@ def followed(chunks: DataFrame, buckets: int, classes: int = CLASSES) -> DataFra
                                     "numbers": by_word(order, np.int32), "classes": by_word(kinds[order], np.uint8), "sizes": by_word(sizes, np.uint8),
                                     "histories": by_cell(cells % classes, np.uint8), "n": by_cell(n, np.int32)})
 
-    return chunks.mapInPandas(count, "bucket long, chunk long, words binary, numbers binary, classes binary, sizes binary, histories binary, n binary")
+    return chunks.drop("doc_ids").mapInPandas(count, "bucket long, chunk long, words binary, numbers binary, classes binary, sizes binary, histories binary, n binary")
 
 
 def entropy(x: np.ndarray) -> np.ndarray:
@@ -183,7 +184,7 @@ def best_classes(words: np.ndarray, history: np.ndarray, n: np.ndarray, own: np.
     return best
 
 
-def exchanged(rows: DataFrame, table: np.ndarray, block: int = 30_000) -> DataFrame:
+def exchanged(rows: DataFrame, table: np.ndarray, block: int = 20_000) -> DataFrame:
     """Training tokens and new classes of the words of each chunk and bucket.
 
     ``new_words`` counts each training word in one of its rows.  A task holds one bucket:
@@ -227,13 +228,20 @@ def placed(chunks: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def clustered(chunks: DataFrame, sweeps: int = SWEEPS, classes: int = CLASSES) -> DataFrame:
-    """The chunks after ``sweeps`` exchanges over the whole vocabulary."""
+    """The chunks after ``sweeps`` exchanges over the whole vocabulary.
+
+    Sweeps write to two folders in turn, as each one reads only what the last one wrote.
+    """
+    spark = chunks.sparkSession
+    paths = [work_path(spark, "chunks_even"), work_path(spark, "chunks_odd")]
     held = chunks.agg(F.sum(F.length("hashes") / 8)).first()[0] or 0
     buckets = int(held // BUCKET_WORDS) + 1
-    with short_lived_shuffles(chunks.sparkSession):
-        for _ in range(sweeps):
+    with short_lived_shuffles(spark):
+        for sweep in range(sweeps):
             table = transitions(chunks, classes)[0, :-1]
-            chunks = stored(placed(chunks, exchanged(followed(chunks, buckets, classes), table)), "chunks")
+            words = exchanged(followed(chunks, buckets, classes), table)
+            placed(chunks, words).write.mode("overwrite").option("compression", "zstd").parquet(paths[sweep % 2])
+            chunks = spark.read.schema(chunks.schema).parquet(paths[sweep % 2])
     return chunks
 
 
