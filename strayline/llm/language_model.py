@@ -19,11 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from strayline.llm.tables import fold, read_table, short_lived_shuffles, stored
+from strayline.llm.tables import fold, read_table, short_lived_shuffles
 from strayline.session import work_path
 
 CHUNK_TOKENS = 2_000_000
@@ -57,7 +58,7 @@ def numbered(docs: DataFrame, classes: int = CLASSES) -> DataFrame:
         def row() -> pd.DataFrame:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
             return pd.DataFrame({"chunk": [chunk], "doc_ids": [ids], "held_out": [held], "sizes": [[len(t) for t in texts]],
-                                 "numbers": [np.concatenate(texts).tobytes()], "hashes": [hashes.tobytes()],
+                                 "numbers": [zstandard.compress(np.concatenate(texts).tobytes(), 1)], "hashes": [hashes.tobytes()],
                                  "counts": [np.zeros(len(words), np.int64).tobytes()], "classes": [(hashes % classes).astype(np.uint8).tobytes()], "new_words": 0})
 
         for batch in batches:
@@ -79,7 +80,7 @@ def numbered(docs: DataFrame, classes: int = CLASSES) -> DataFrame:
 def opened(row: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's tokens for training and, for each of its words, hash (signed), count and class."""
     train = np.repeat(~np.asarray(row["held_out"], bool), np.asarray(row["sizes"], np.int64))
-    return (np.frombuffer(row["numbers"], np.int32)[train], np.frombuffer(row["hashes"], np.int64),
+    return (np.frombuffer(zstandard.decompress(row["numbers"]), np.int32)[train], np.frombuffer(row["hashes"], np.int64),
             np.frombuffer(row["counts"], np.int64), np.frombuffer(row["classes"], np.uint8).astype(np.int64))
 
 
@@ -227,21 +228,25 @@ def placed(chunks: DataFrame, words: DataFrame) -> DataFrame:
     return chunks.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInPandas(place, CHUNK)
 
 
-def clustered(chunks: DataFrame, sweeps: int = SWEEPS, classes: int = CLASSES) -> DataFrame:
-    """The chunks after ``sweeps`` exchanges over the whole vocabulary.
+def clustered(docs: DataFrame, sweeps: int = SWEEPS, classes: int = CLASSES) -> DataFrame:
+    """The chunks of ``docs`` after ``sweeps`` exchanges over the whole vocabulary.
 
     Sweeps write to two folders in turn, as each one reads only what the last one wrote.
     """
-    spark = chunks.sparkSession
-    paths = [work_path(spark, "chunks_even"), work_path(spark, "chunks_odd")]
+    spark = docs.sparkSession
+    folders = [work_path(spark, "chunks_even"), work_path(spark, "chunks_odd")]
+
+    def kept(chunks: DataFrame, step: int) -> DataFrame:
+        chunks.write.mode("overwrite").option("compression", "zstd").parquet(folders[step % 2])
+        return spark.read.schema(chunks.schema).parquet(folders[step % 2])
+
+    chunks = kept(numbered(docs, classes), 0)
     held = chunks.agg(F.sum(F.length("hashes") / 8)).first()[0] or 0
     buckets = int(held // BUCKET_WORDS) + 1
     with short_lived_shuffles(spark):
         for sweep in range(sweeps):
             table = transitions(chunks, classes)[0, :-1]
-            words = exchanged(followed(chunks, buckets, classes), table)
-            placed(chunks, words).write.mode("overwrite").option("compression", "zstd").parquet(paths[sweep % 2])
-            chunks = spark.read.schema(chunks.schema).parquet(paths[sweep % 2])
+            chunks = kept(placed(chunks, exchanged(followed(chunks, buckets, classes), table)), sweep + 1)
     return chunks
 
 
@@ -254,7 +259,7 @@ def class_model_scores(docs: DataFrame, sweeps: int = SWEEPS, classes: int = CLA
     probability by add-half word frequencies), score (by the class model) and perplexity.
     Without training texts every token is unknown and certain: both scores are 0.
     """
-    chunks = clustered(stored(numbered(docs, classes), "chunks"), sweeps, classes)
+    chunks = clustered(docs, sweeps, classes)
     after, once = transitions(chunks, classes)
     mass = after[:-1].sum(axis=0)
     total = mass.sum()
@@ -267,7 +272,7 @@ def class_model_scores(docs: DataFrame, sweeps: int = SWEEPS, classes: int = CLA
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
-                numbers, sizes = np.frombuffer(row["numbers"], np.int32), np.asarray(row["sizes"], np.int64)
+                numbers, sizes = np.frombuffer(zstandard.decompress(row["numbers"]), np.int32), np.asarray(row["sizes"], np.int64)
                 _, _, counts, kinds = opened(row)
                 n, own = counts[numbers], kinds[numbers]
                 # A word that training never saw is followed by what follows words seen once.
