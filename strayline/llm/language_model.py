@@ -118,19 +118,24 @@ def transitions(chunks: DataFrame, classes: int = CLASSES) -> np.ndarray:
     return out
 
 
+def dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bucket, and the order that lists a chunk's words bucket by bucket."""
+    bucket = (hashes.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+    return bucket, np.argsort(bucket, kind="stable")
+
+
 def followed(chunks: DataFrame, buckets: int, classes: int = CLASSES) -> DataFrame:
     """How often each word of a chunk follows each class in training texts.
 
-    One row for each chunk and bucket of words: hashes, numbers and classes of its words,
-    how many classes each follows, these classes, and how often.
+    One row for each chunk and bucket of words: hashes and classes of its words, how many
+    classes each follows, these classes, and how often.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
                 tokens, hashes, _, kinds = opened(row)
-                bucket = (hashes.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
+                bucket, order = dealt(hashes, buckets)
                 place = np.empty_like(order)
                 place[order] = np.arange(len(order))
                 cells, n = np.unique(place[tokens] * classes + before(kinds[tokens]), return_counts=True)
@@ -140,10 +145,10 @@ def followed(chunks: DataFrame, buckets: int, classes: int = CLASSES) -> DataFra
                 by_word = lambda x, kind: [part.tobytes() for part in np.split(x.astype(kind), first[1:])]
                 by_cell = lambda x, kind: [part.tobytes() for part in np.split(x.astype(kind), ends[:-1])]
                 yield pd.DataFrame({"bucket": names.astype(np.int64), "chunk": row["chunk"], "words": by_word(hashes[order], np.int64),
-                                    "numbers": by_word(order, np.int32), "classes": by_word(kinds[order], np.uint8), "sizes": by_word(sizes, np.uint8),
+                                    "classes": by_word(kinds[order], np.uint8), "sizes": by_word(sizes, np.uint8),
                                     "histories": by_cell(cells % classes, np.uint8), "n": by_cell(n, np.int32)})
 
-    return chunks.drop("doc_ids").mapInPandas(count, "bucket long, chunk long, words binary, numbers binary, classes binary, sizes binary, histories binary, n binary")
+    return chunks.drop("doc_ids").mapInPandas(count, "bucket long, chunk long, words binary, classes binary, sizes binary, histories binary, n binary")
 
 
 def entropy(x: np.ndarray) -> np.ndarray:
@@ -208,24 +213,26 @@ def exchanged(rows: DataFrame, table: np.ndarray, block: int = 20_000) -> DataFr
             kind[part] = best_classes(words[i:j] - words[i], history[i:j], n[i:j], own[part], table)
         is_new = np.zeros(len(word), np.int64)
         is_new[first] = total > 0
-        ends = np.cumsum([len(x) // 4 for x in rows["numbers"]])
+        ends = np.cumsum([len(x) // 8 for x in rows["words"]])
         split = lambda x: np.split(x, ends[:-1])
-        return pd.DataFrame({"chunk": rows["chunk"], "numbers": rows["numbers"], "counts": [x.tobytes() for x in split(total[word])],
+        return pd.DataFrame({"chunk": rows["chunk"], "bucket": rows["bucket"], "counts": [x.tobytes() for x in split(total[word])],
                              "classes": [x.tobytes() for x in split(kind[word].astype(np.uint8))], "new_words": [x.sum() for x in split(is_new)]})
 
-    return rows.groupBy("bucket").applyInPandas(move, "chunk long, numbers binary, counts binary, classes binary, new_words long")
+    return rows.groupBy("bucket").applyInPandas(move, "chunk long, bucket long, counts binary, classes binary, new_words long")
 
 
-def placed(chunks: DataFrame, words: DataFrame) -> DataFrame:
+def placed(chunks: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
     """The chunks with their words' counts and classes replaced by those of ``words``."""
 
     def place(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda column, kind: np.frombuffer(b"".join(known[column]), kind)
-        order = np.argsort(joined("numbers", np.int32))
-        return texts.assign(counts=[joined("counts", np.int64)[order].tobytes()], classes=[joined("classes", np.uint8)[order].tobytes()],
+        known = known.sort_values("bucket")
+        back = np.argsort(dealt(np.frombuffer(texts["hashes"].iloc[0], np.int64), buckets)[1])
+        joined = lambda column, kind: np.frombuffer(b"".join(known[column]), kind)[back].tobytes()
+        return texts.assign(counts=[joined("counts", np.int64)], classes=[joined("classes", np.uint8)],
                             new_words=known["new_words"].sum())
 
-    return chunks.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInPandas(place, CHUNK)
+    none = F.lit("").cast("binary")
+    return chunks.withColumns({"counts": none, "classes": none}).groupBy("chunk").cogroup(words.groupBy("chunk")).applyInPandas(place, CHUNK)
 
 
 def clustered(docs: DataFrame, sweeps: int = SWEEPS, classes: int = CLASSES) -> DataFrame:
@@ -246,7 +253,7 @@ def clustered(docs: DataFrame, sweeps: int = SWEEPS, classes: int = CLASSES) ->
     with short_lived_shuffles(spark):
         for sweep in range(sweeps):
             table = transitions(chunks, classes)[0, :-1]
-            chunks = kept(placed(chunks, exchanged(followed(chunks, buckets, classes), table)), sweep + 1)
+            chunks = kept(placed(chunks, exchanged(followed(chunks, buckets, classes), table), buckets), sweep + 1)
     return chunks
 
 
