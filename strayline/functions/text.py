@@ -2,9 +2,10 @@
 
 A *hit* is a word-list entry that occurs in the text as a substring (code
 points, case-sensitive, no tokenising).  Repeats in the text add nothing, but
-duplicate entries and overlapping entries each count.  The word lists are small
-control tables; they are inlined as literal arrays so that matching runs as
-built-in higher-order functions on every row, JVM side.
+duplicate entries and overlapping entries each count.  Short word lists are
+inlined as literal arrays so that matching runs as built-in higher-order
+functions on every row, JVM side.  In place of a list, every function also takes
+a column of the entries already found in the text, as a join gives for long lists.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 ENTRY_TYPE = "array<struct<term_id: bigint, term: string>>"
 PAIR_TYPE = "array<struct<intensifier_id: bigint, term_id: bigint, intensifier: string, term: string>>"
+Entries = list[tuple[int, str]] | Column
 
 
 def entries_literal(entries: list[tuple[int, str]]) -> Column:
@@ -25,12 +27,14 @@ def entries_literal(entries: list[tuple[int, str]]) -> Column:
                      for i, t in ordered])
 
 
-def term_hits(text: Column, entries: list[tuple[int, str]]) -> Column:
+def term_hits(text: Column, entries: Entries) -> Column:
     """Entries of the list that occur in the text, in term_id order; NULL text has none."""
+    if isinstance(entries, Column):
+        return entries
     return F.filter(entries_literal(entries), lambda e: F.coalesce(F.instr(text, e["term"]) > 0, F.lit(False)))
 
 
-def hit_terms(text: Column, entries: list[tuple[int, str]]) -> Column:
+def hit_terms(text: Column, entries: Entries) -> Column:
     """The terms of :func:`term_hits`."""
     return F.transform(term_hits(text, entries), lambda e: e["term"])
 
@@ -46,7 +50,7 @@ def adjacent(text: Column, a: Column, b: Column) -> Column:
     return F.regexp_like(text, pattern)
 
 
-def pair_hits(text: Column, intensifiers: list[tuple[int, str]], terms: list[tuple[int, str]]) -> Column:
+def pair_hits(text: Column, intensifiers: Entries, terms: Entries) -> Column:
     """Intensifier and term entries that stand next to each other, in either order.
 
     Only entries that are hits on their own can form a pair, so the regular

@@ -1,4 +1,4 @@
-"""Content words of free text, chosen by part-of-speech tags.
+"""Words of free text: content words by part-of-speech tags, and entries of long word lists.
 
 The tagger is a table ``(morpheme, tag)`` supplied by the caller.  A text is
 split into tokens on whitespace and punctuation; each token is tagged with the
@@ -42,3 +42,28 @@ def content_words(df: DataFrame, key: str, text: str, tags: DataFrame, keep: lis
     out = F.when(blank, F.lit(BLANK_MARK)).otherwise(
         F.coalesce(F.array_join(F.transform("w", lambda x: x["morpheme"]), " "), F.lit("")))
     return joined.select(key, out.alias("words"))
+
+
+def listed_terms(df: DataFrame, text: str, entries: DataFrame, lists: tuple[str, ...]) -> DataFrame:
+    """``df`` with ``found_terms``: a struct of the entries (term_id, term) of each list that occur in ``text``.
+
+    ``entries`` (list_nm, term_id, term) may be of any size.  Every distinct text is cut
+    into all its parts as long as some term, and a hash join finds those that are terms.
+    Entries come in term_id order, repeated ones each; NULL text has none.
+    """
+    entries = entries.where(F.col("list_nm").isin(*lists))
+    lengths = [r[0] for r in entries.where("term is not null").select(F.length("term")).distinct().collect()]
+    chars = F.regexp_extract_all(F.col(text), F.lit("(?s)."), F.lit(0))
+    texts = df.where(F.col(text).isNotNull()).select(F.md5(text).alias("text_id"), text).distinct() \
+        .select("text_id", chars.alias("chars"))
+    sized = texts.withColumn("n", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"))).where("n <= size(chars)")
+    parts = F.transform(F.sequence(F.lit(1), F.size("chars") - F.col("n") + 1),
+                        lambda i: F.array_join(F.slice("chars", i, F.col("n")), ""))
+    hits = sized.select("text_id", F.explode(F.array_distinct(parts)).alias("term")).join(entries, "term")
+    entry = F.struct(F.col("term_id").cast("bigint").alias("term_id"), "term")
+    per_text = hits.groupBy("text_id").agg(*[F.sort_array(F.collect_list(F.when(F.col("list_nm") == name, entry))).alias(name)
+                                             for name in lists])
+    none = F.array().cast("array<struct<term_id: bigint, term: string>>")
+    found = per_text.select("text_id", F.struct(*lists).alias("found_terms"))
+    joined = df.join(found, F.md5(df[text]) == found["text_id"], "left").drop("text_id")
+    return joined.withColumn("found_terms", F.struct(*[F.coalesce(F.col("found_terms")[n], none).alias(n) for n in lists]))

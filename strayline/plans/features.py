@@ -14,27 +14,34 @@ from pyspark.sql import functions as F
 
 from strayline.functions import cleaning as cl
 from strayline.functions.text import hit_terms, pair_hits
-from strayline.operators.joins import bounded_collect
-from strayline.operators.words import content_words
+from strayline.operators.words import content_words, listed_terms
 from strayline.plans.notices import current_notices
 from strayline.session import work_path
 from strayline.sources.tables import read_table
 
-# Word lists are control tables; beyond this size they are not inlined.
-MAX_LEXICON_TERMS = 20_000
+# Up to this many terms, word lists are inlined; longer ones are matched by a join.
+INLINE_TERMS = 2_000
+WORD_LISTS = ("friendly", "unfriendly", "ailment", "intensifier", "disease", "disability", "transient")
 REFERENCE_YEAR = 2022
 HEALTH_BASE = 7
 AFFINITY_STEP = 2
 HIGH_LABEL, LOW_LABEL = "높음", "낮음"
 
 
-def lexicon(spark: SparkSession, root: str) -> dict[str, list[tuple[int, str]]]:
-    """Word lists by name, each a list of (term_id, term) in term_id order."""
-    df = read_table(spark, root, "lexicon", ["term_id", "list_nm", "term"])
+def with_lexicon(spark: SparkSession, root: str, notices: DataFrame) -> tuple[DataFrame, dict]:
+    """``notices`` and the word lists by name, to score ``special_mark`` with.
+
+    A list is its (term_id, term) entries or, where the lists are long, a column that
+    the returned notices have: the entries found in their remarks.
+    """
+    entries = read_table(spark, root, "lexicon", ["term_id", "list_nm", "term"])
+    rows = entries.limit(INLINE_TERMS + 1).collect()
+    if len(rows) > INLINE_TERMS:
+        return listed_terms(notices, "special_mark", entries, WORD_LISTS), {n: F.col(f"found_terms.{n}") for n in WORD_LISTS}
     lists: dict[str, list[tuple[int, str]]] = {}
-    for row in bounded_collect(df, MAX_LEXICON_TERMS, "lexicon"):
+    for row in rows:
         lists.setdefault(row["list_nm"], []).append((int(row["term_id"]), row["term"]))
-    return {k: sorted(v) for k, v in lists.items()}
+    return notices, lists
 
 
 def remark_columns(text, lists: dict) -> dict:
@@ -60,8 +67,7 @@ def health_expr(r: dict):
 
 def remark_hits(spark: SparkSession, root: str) -> DataFrame:
     """Friendly, unfriendly and ailment hits of every notice: three rows per notice."""
-    lists = lexicon(spark, root)
-    notices = current_notices(spark, root).select("desertion_no", "special_mark")
+    notices, lists = with_lexicon(spark, root, current_notices(spark, root).select("desertion_no", "special_mark"))
     text = F.col("special_mark")
     per_list = F.array(*[F.struct(F.lit(name).alias("list_nm"), hit_terms(text, lists.get(name, [])).alias("hits"))
                          for name in ("friendly", "unfriendly", "ailment")])
@@ -70,8 +76,7 @@ def remark_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def intensified_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Intensifier and friendly/unfriendly term pairs standing next to each other in the remarks."""
-    lists = lexicon(spark, root)
-    notices = current_notices(spark, root).select("desertion_no", "special_mark")
+    notices, lists = with_lexicon(spark, root, current_notices(spark, root).select("desertion_no", "special_mark"))
     text = F.col("special_mark")
     tagged = [_tag_pairs(pair_hits(text, lists.get("intensifier", []), lists.get(name, [])), name)
               for name in ("friendly", "unfriendly")]
@@ -88,8 +93,7 @@ def _tag_pairs(pairs, list_nm: str):
 
 def affinity_score(spark: SparkSession, root: str) -> DataFrame:
     """Friendliness of every notice's remarks; may be negative."""
-    lists = lexicon(spark, root)
-    notices = current_notices(spark, root).select("desertion_no", "special_mark")
+    notices, lists = with_lexicon(spark, root, current_notices(spark, root).select("desertion_no", "special_mark"))
     r = remark_columns(F.col("special_mark"), lists)
     return notices.select(
         "desertion_no",
@@ -101,8 +105,7 @@ def affinity_score(spark: SparkSession, root: str) -> DataFrame:
 
 def health_score(spark: SparkSession, root: str) -> DataFrame:
     """Health of every notice: seven minus its ailment hits, no lower limit."""
-    lists = lexicon(spark, root)
-    notices = current_notices(spark, root).select("desertion_no", "special_mark")
+    notices, lists = with_lexicon(spark, root, current_notices(spark, root).select("desertion_no", "special_mark"))
     hits = hit_terms(F.col("special_mark"), lists.get("ailment", []))
     return notices.select("desertion_no", F.size(hits).alias("ailments"),
                           (F.lit(HEALTH_BASE) - F.size(hits)).alias("health"))
@@ -110,8 +113,7 @@ def health_score(spark: SparkSession, root: str) -> DataFrame:
 
 def symptom_categories(spark: SparkSession, root: str) -> DataFrame:
     """Ailment mentions split into disease, disability and passing-symptom hit lists."""
-    lists = lexicon(spark, root)
-    notices = current_notices(spark, root).select("desertion_no", "special_mark")
+    notices, lists = with_lexicon(spark, root, current_notices(spark, root).select("desertion_no", "special_mark"))
     text = F.col("special_mark")
     return notices.select("desertion_no", *[hit_terms(text, lists.get(n, [])).alias(n)
                                             for n in ("disease", "disability", "transient")])
@@ -184,8 +186,8 @@ def feature_columns(lists: dict, as_of_year: int = REFERENCE_YEAR) -> list:
 
 def build_features(spark: SparkSession, root: str, as_of_year: int = REFERENCE_YEAR) -> DataFrame:
     """The feature table as a lazy plan (not persisted)."""
-    lists = lexicon(spark, root)
-    return eligible(current_notices(spark, root)).select(*feature_columns(lists, as_of_year))
+    notices, lists = with_lexicon(spark, root, eligible(current_notices(spark, root)))
+    return notices.select(*feature_columns(lists, as_of_year))
 
 
 def animal_features(spark: SparkSession, root: str, target: str | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strayline.functions.cleaning import CLOSED_PREFIX, compact_date
 from strayline.operators.similarity import cosine_top_k
-from strayline.plans.features import eligible, feature_columns, lexicon
+from strayline.plans.features import eligible, feature_columns, with_lexicon
 from strayline.plans.notices import (DEFAULT_AS_OF, cleaned_columns, landing, notice_ingest, ordered_listings, read_landed,
                                      shelters_by_phone)
 from strayline.plans.recommender import bounds_of, collect_bounds, neighbor_lists_of, scaled_vector, training_rows
@@ -161,7 +161,8 @@ def nightly_run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
     new = F.coalesce(F.col("notice_dt") == F.lit(compact_date(as_of)), F.lit(False))
     notices = stored(src.current_notices_of(landed).select("*", new.alias("is_new"), is_closed(F.col("process_state")).alias("is_closed")), "notices")
     load_night(spark, notices, as_of, f"{folder}/warehouse")
-    training = training_rows(stored(eligible(notices).select(*feature_columns(lexicon(spark, root))), "features"))
+    animals, words = with_lexicon(spark, root, eligible(notices))
+    training = training_rows(stored(animals.select(*feature_columns(words)), "features"))
     vectors = training.select("desertion_no", scaled_vector(collect_bounds(bounds_of(training))).alias("vec"))
     edges = cosine_top_k(vectors, "desertion_no", "vec", folder=work_path(spark, "search")).withColumnRenamed("neighbor_id", "neighbor_no")
     lists = stored(neighbor_lists_of(edges), "neighbours")
