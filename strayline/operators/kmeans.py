@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 # Products of a coordinate and a weight keep all 18 places: coordinates below 10**6, fewer than 10**12 equal points.
 COORDINATE_TYPE, WEIGHT_TYPE = "decimal(24,18)", "decimal(12,0)"
+TASK_POINTS = 10_000
 
 
 def nearest_centre(vec: Column, centres: dict[int, list[float]]) -> Column:
@@ -143,11 +144,13 @@ def fit_kmeans(points: DataFrame, k: int = 50, max_iter: int = 1000, seed: str =
     # re-read from the table, not recomputed from the raw inputs.
     cached = weighted_points(points).persist()
     try:
-        centres = initial_centres(cached, k, seed, dim)
+        # Every task of a pass starts Python anew, so a pass has no more tasks than its points need.
+        few = cached.coalesce(max(1, -(-cached.count() // TASK_POINTS)))
+        centres = initial_centres(few, k, seed, dim)
         if not centres:
             return {}, 0
         for it in range(1, max_iter + 1):
-            updated = lloyd_step(cached, centres, dim)
+            updated = lloyd_step(few, centres, dim)
             if updated == centres:
                 return centres, it
             centres = updated

@@ -64,3 +64,16 @@ def test_weights_stand_for_repeated_points(spark):
     vectors = np.array([v for _, v in rows])
     nearest = ((vectors[:, None] - np.array([centres[0], centres[1]])) ** 2).sum(axis=2).argmin(axis=1)
     assert all(np.allclose(moved[c], vectors[nearest == c].mean(axis=0), atol=1e-12) for c in (0, 1))
+
+
+def test_a_pass_has_no_more_tasks_than_its_points_need(spark, monkeypatch):
+    tasks, step = [], kmeans.lloyd_step
+
+    def counted(points, centres, dim):
+        tasks.append(points.rdd.getNumPartitions())
+        return step(points, centres, dim)
+
+    monkeypatch.setattr(kmeans, "lloyd_step", counted)
+    monkeypatch.setattr(kmeans, "TASK_POINTS", 60)
+    kmeans.fit_kmeans(points_frame(spark, make_rows(), 3), k=3, max_iter=2, seed="1", dim=2)
+    assert set(tasks) == {2}
