@@ -347,6 +347,21 @@ def survey_profiles(spark: SparkSession, root: str) -> DataFrame:
     return _surveys(spark, root).select("sv_id", "user_id", *survey_profile_columns(bounds))
 
 
+def answered(surveys: DataFrame, animals: DataFrame, block_rows: int = 1000) -> DataFrame:
+    """Every survey with every animal of its cluster (sv_id, cluster, desertion_no).
+
+    There are far more answers than surveys and animals, and few clusters.  So each cluster's
+    animals are split into blocks of about ``block_rows``, and its surveys are sent to every
+    block: the answers are dealt evenly to all tasks, however large a cluster is.
+    """
+    tasks = int(surveys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = animals.groupBy("cluster").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    offered = animals.join(blocks, "cluster").select("cluster", "desertion_no", F.pmod(F.xxhash64("desertion_no"), "blocks").alias("block"))
+    asked = surveys.join(blocks, "cluster").select("cluster", "sv_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    keys = ["cluster", "block"]
+    return asked.repartition(tasks, *keys).join(offered.repartition(tasks, *keys), keys).select("sv_id", "cluster", "desertion_no")
+
+
 def survey_recommendations(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Every training animal of the cluster nearest to each survey's scaled preference vector."""
     if model:
@@ -358,4 +373,4 @@ def survey_recommendations(spark: SparkSession, root: str, model: str | None = N
     profiles = _surveys(spark, root).select("sv_id", *survey_profile_columns(bounds))
     scaled = profiles.select("sv_id", scaled_vector(bounds, {f: F.col(f) for f in FEATURES}).alias("vec"))
     nearest = scaled.select("sv_id", kmeans.nearest_centre(F.col("vec"), centres).cast("int").alias("cluster"))
-    return nearest.join(labelled.select("cluster", "desertion_no"), "cluster").select("sv_id", "cluster", "desertion_no")
+    return answered(nearest, labelled)
