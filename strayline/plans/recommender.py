@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strayline.operators import kmeans
-from strayline.operators.blocks import block_count, block_pairs
+from strayline.operators.blocks import DEFAULT_BLOCK_ROWS, block_count, block_pairs
 from strayline.operators.joins import bounded_collect
 from strayline.operators.similarity import cosine_matches, cosine_top_k
 from strayline.plans.features import build_features
@@ -188,42 +188,51 @@ def cluster_sample(spark: SparkSession, root: str, n: int = 5, seed: str = "1",
     return picked.select("cluster", "desertion_no", F.col("pick").cast("int").alias("pick"))
 
 
+TILE = 1 << 16  # distances held at a time; they stay in a core's cache
+
+
 def _silhouette_kernel(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+    """For each vector its summed distances to the members of every cluster, as two lists in step."""
     if q.empty or c.empty:
-        return pd.DataFrame({"vec": pd.Series([], dtype=object), "other": pd.Series([], dtype="int64"),
-                             "dist_sum": pd.Series([], dtype=float), "members": pd.Series([], dtype=float)})
-    qv = np.stack(q["vec"].to_numpy()).astype(float)
-    cv = np.stack(c["cvec"].to_numpy()).astype(float)
+        return pd.DataFrame({name: pd.Series([], dtype=object) for name in ("vec", "others", "dist_sums")})
+    c = c.sort_values("ccluster", kind="mergesort")
+    qv, cv = (np.stack(side.to_numpy()).astype(float).T.copy() for side in (q["vec"], c["cvec"]))
     cnt = c["cnt"].to_numpy().astype(float)
-    d = np.sqrt(np.maximum(((qv[:, None, :] - cv[None, :, :]) ** 2).sum(axis=2), 0.0))
-    clusters, inverse = np.unique(c["ccluster"].to_numpy(), return_inverse=True)
-    weights = np.zeros((len(cv), len(clusters)))
-    weights[np.arange(len(cv)), inverse] = cnt
-    sums = d @ weights
-    nq, nk = sums.shape
-    return pd.DataFrame({
-        "vec": [row.tolist() for row in qv for _ in range(nk)],
-        "other": np.tile(clusters.astype(int), nq),
-        "dist_sum": sums.reshape(-1),
-        "members": np.tile(weights.sum(axis=0), nq),
-    })
-
-
-def silhouette_of(labelled: DataFrame, block_rows: int = 1024) -> DataFrame:
+    clusters, starts = np.unique(c["ccluster"].to_numpy(), return_index=True)
+    sums = np.zeros((len(q), len(clusters)))
+    for k, (begin, end) in enumerate(zip(starts, [*starts[1:], len(c)])):
+        for a in range(begin, end, TILE // 64):
+            near = slice(a, min(a + TILE // 64, end))
+            step = TILE // (near.stop - a)
+            for at in range(0, len(q), step):
+                squared = np.zeros((len(qv[0][at:at + step]), near.stop - a))
+                for x, y in zip(qv, cv):
+                    apart = x[at:at + step, None] - y[near]
+                    apart *= apart
+                    squared += apart
+                sums[at:at + step, k] += np.sqrt(squared, out=squared) @ cnt[near]
+    return pd.DataFrame({"vec": q["vec"].to_numpy(), "others": pd.Series([clusters.astype("int32")] * len(q), dtype=object),
+                         "dist_sums": pd.Series(list(sums), dtype=object)})
+
+
+def silhouette_of(labelled: DataFrame, block_rows: int = 65_536) -> DataFrame:
     """Per-row silhouette with Euclidean distances, computed on distinct vectors.
 
     Points with the same vector share cluster and silhouette, so the kernel
     works on distinct (vector, cluster, count) rows and weighs distances by the
-    count; each block pair emits one sum per vector and cluster.
+    count.  A small block of vectors meets large blocks of ``block_rows`` others, and
+    each meeting emits one row per vector, so the results stay few beside the distances.
     """
     groups = labelled.groupBy("vec", "cluster").agg(F.count("*").alias("cnt"))
-    blocks = block_count(groups.count(), block_rows)
+    distinct = groups.count()
     cands = groups.select(F.col("vec").alias("cvec"), F.col("cluster").alias("ccluster"), "cnt")
     q, c = block_pairs(groups.select("vec").distinct().withColumn("k", F.xxhash64("vec")),
-                       cands.withColumn("ck", F.xxhash64("cvec", "ccluster")), "k", "ck", blocks)
-    schema = "vec array<double>, other int, dist_sum double, members double"
-    sums = q.cogroup(c).applyInPandas(_silhouette_kernel, schema) \
-        .groupBy("vec", "other").agg(F.sum("dist_sum").alias("s"), F.sum("members").alias("n"))
+                       cands.withColumn("ck", F.xxhash64("cvec", "ccluster")), "k", "ck",
+                       block_count(distinct, min(block_rows, DEFAULT_BLOCK_ROWS)), block_count(distinct, block_rows))
+    members = groups.groupBy(F.col("cluster").alias("other")).agg(F.sum("cnt").cast("double").alias("n"))
+    sums = q.cogroup(c).applyInPandas(_silhouette_kernel, "vec array<double>, others array<int>, dist_sums array<double>") \
+        .select("vec", F.inline(F.arrays_zip(F.col("others").alias("other"), F.col("dist_sums").alias("dist_sum")))) \
+        .groupBy("vec", "other").agg(F.sum("dist_sum").alias("s")).join(members, "other")
     own = groups.select("vec", "cluster")
     joined = sums.join(own, "vec")
     per_vec = joined.groupBy("vec", "cluster").agg(

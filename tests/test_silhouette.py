@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from strayline.plans.recommender import silhouette_of
+from strayline.plans.recommender import _silhouette_kernel, silhouette_of
 
 
 def brute(rows):
@@ -33,3 +34,15 @@ def test_silhouette_matches_brute_force(spark, block_rows):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9, k
+
+
+def test_two_blocks_give_one_row_a_vector_however_many_clusters_there_are():
+    rng = np.random.default_rng(3)
+    asked, others, labels, counts = rng.random((70, 4)), rng.random((3000, 4)), rng.integers(0, 50, 3000), rng.integers(1, 4, 3000)
+    labels[:1500] = 7  # a cluster that takes several tiles
+    got = _silhouette_kernel(pd.DataFrame({"vec": list(asked)}), pd.DataFrame({"cvec": list(others), "ccluster": labels, "cnt": counts}))
+    assert len(got) == len(asked)
+    apart = np.sqrt(((asked[:, None] - others[None]) ** 2).sum(axis=2)) * counts
+    want = np.stack([apart[:, labels == c].sum(axis=1) for c in np.unique(labels)], axis=1)
+    assert np.allclose(np.stack(got["dist_sums"]), want, rtol=1e-12)
+    assert all(list(o) == np.unique(labels).tolist() for o in got["others"])
