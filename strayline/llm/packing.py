@@ -16,18 +16,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from strayline.llm.tables import read_table, stored
 
-TOGETHER = 200  # texts whose new words are encoded in one call
+TOGETHER = 4_000_000  # bytes of text whose words are looked up in one go
 
 
 class WordEncoder:
@@ -38,37 +39,54 @@ class WordEncoder:
     encoder keeps the parsed tokenizer and the encoded words there.  As a Python
     worker's copy of a broadcast dictionary outlives its tasks, a worker parses the
     tokenizer once and encodes a frequent word once.
+
+    At most about ``max_words`` words are kept, in two halves.  When the recent half
+    is full it becomes the older one, whose words are forgotten unless they recur.
     """
 
     def __init__(self, memory: dict, end_id: int, max_words: int = 1_000_000):
-        self.end, self.max_words = np.array([end_id], "<u4"), max_words
-        self.words: dict[str, bytes] = memory.setdefault("words", {})
+        self.end, self.max_words = np.array([end_id], "<u4").tobytes(), max_words
+        self.memory = memory
         if "tokenizer" not in memory:
-            memory["tokenizer"] = Tokenizer.from_str(memory["json"])
+            tokenizer = Tokenizer.from_str(memory["json"])
+            # A line break is in no word.  As a token of its own it shows where a word's ids end.
+            tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+            memory |= {"tokenizer": tokenizer, "recent": {}, "older": {}}
         self.tokenizer = memory["tokenizer"]
+        self.line_break = self.tokenizer.token_to_id("\n")
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words in one call and split the ids at the words' starts."""
-        starts = np.cumsum([0] + [len(w) + 1 for w in words])
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+    def learn(self, words: list[str]) -> Iterator[bytes]:
+        """Encode new words in one call and split the ids at the line breaks between them."""
+        encoded, = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4")
-        begins = np.array([a for a, _ in encoded.offsets], np.int64)
-        cuts = np.searchsorted(begins, starts)
-        for k, word in enumerate(words):
-            self.words[word] = ids[cuts[k]:cuts[k + 1]].tobytes()
+        ends = 4 * np.append(np.flatnonzero(ids == self.line_break), len(ids))
+        packed, begin = ids.tobytes(), 0
+        for end in ends.tolist():
+            yield packed[begin:end]
+            begin = end + 4
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of different words."""
+        if len(self.memory["recent"]) > self.max_words // 2:
+            self.memory |= {"recent": {}, "older": self.memory["recent"]}
+        recent, older = self.memory["recent"], self.memory["older"]
+        missing = [w for w in words if w not in recent]
+        recent.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in older]
+        if new:
+            recent.update(zip(new, self.learn(new), strict=True))
+        return [recent[w] for w in words]
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids followed by the end id, as little-endian 32-bit numbers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.words)
-        if len(self.words) + len(new) > self.max_words:
-            self.words.clear()
-            new = words
-        if new:
-            self.learn(list(new))
-        for own in split:
-            yield np.append(np.frombuffer(b"".join(map(self.words.__getitem__, own)), "<u4"), self.end)
+        step = max(1, len(texts) * TOGETHER // max(1, texts.nbytes))
+        for k in range(0, len(texts), step):
+            split = pc.ascii_split_whitespace(pc.fill_null(texts[k:k + step], ""))
+            words = split.flatten().dictionary_encode()
+            ids = pa.array(self.ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+            joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), pa.scalar(b"", pa.large_binary()))
+            for own in joined:
+                yield own.as_py() + self.end
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -83,24 +101,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     with open(tokenizer_file, encoding="utf-8") as file:
         memory = docs.sparkSession.sparkContext.broadcast({"json": file.read()})
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(memory.value, end_id)
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            ids_of = chain.from_iterable(encoder.encode(list(batch["text"].iloc[k:k + TOGETHER])) for k in range(0, len(batch), TOGETHER))
-            for doc_id, ids in zip(batch["doc_id"], ids_of):
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    own = ids[start:start + capacity]
-                    rows.append((doc_id, piece, start, len(own), own.tobytes(), part, seen[len(own)]))
-                    seen[len(own)] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "part", "place"])
-
+            for row, ids in enumerate(encoder.encode(batch["text"])):
+                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+                    own = ids[4 * start:4 * (start + capacity)]
+                    length = len(own) // 4
+                    rows.append((row, piece, start, length, own, part, seen[length]))
+                    seen[length] += 1
+            if rows:
+                row, *columns = zip(*rows)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *map(pa.array, columns, kinds)], names)
+
+    names = ["doc_id", "piece", "start", "length", "ids", "part", "place"]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # Ids travel as text so that nulls survive the trip through pandas.
-    return (docs.select(F.col("doc_id").cast("string"), "text")
-            .mapInPandas(cut, "doc_id string, piece int, start long, length long, ids binary, part long, place long")
-            .withColumn("doc_id", F.col("doc_id").cast(kind)))
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, f"doc_id {kind}, piece int, start long, length long, ids binary, part long, place long")
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = 2048, max_docs: int | None = None,
